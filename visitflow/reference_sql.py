@@ -1,0 +1,23 @@
+"""Reference SQL of the reports, as DuckDB SQL over views named after the tables.
+
+Each ``.sql`` file beside a report's code states what that report returns,
+independently of the Spark implementation; the tests run it in DuckDB and
+compare. A report whose result cannot be stated exactly (samples drawn by a
+sketch, streams) has no file.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+SQL_PACKAGES = ["visitflow.operators.sql", "visitflow.plans.sql"]
+
+
+def reference_sql() -> dict[str, str]:
+    """Report name to its SQL text, for every ``.sql`` file of the library."""
+    out: dict[str, str] = {}
+    for package in SQL_PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return out
