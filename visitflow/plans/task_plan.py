@@ -41,6 +41,7 @@ from visitflow.operators.sampling import hourly_session_counts, sample_quotas, s
 from visitflow.operators.sessions import ENRICHED_COLUMNS, aggregate_sessions, enrich_sessions
 from visitflow.operators.stats import bucket_counts, shares_from_counts
 from visitflow.operators.tasks import DECODED_COLUMNS, decode_task_params
+from visitflow.sources.schemas import ACTION_COLUMNS
 from visitflow.plans.formats import (
     format_category_stats,
     format_details,
@@ -133,7 +134,7 @@ class TaskPlan:
             F.col("end_date").alias("_t_end"),
         )
         tagged = typed.join(F.broadcast(ranges), _in_task_range(F.col("date")), "inner")
-        return tagged.drop("_t_start", "_t_end")
+        return tagged.select("taskid", *ACTION_COLUMNS)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -159,7 +160,8 @@ class TaskPlan:
     def session_actions(self) -> DataFrame:
         """Every in-range action of the selected sessions, copies kept."""
         selected = self.sessions.select("taskid", "session_id")
-        return self.actions.join(selected, ["taskid", "session_id"], "left_semi")
+        kept = self.actions.join(selected, ["taskid", "session_id"], "left_semi")
+        return kept.select("taskid", *ACTION_COLUMNS)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -218,9 +220,10 @@ class TaskPlan:
     @cached_property
     def details(self) -> DataFrame:
         """Every in-range action of the sampled and top sessions, each row once."""
-        return self.actions.join(
+        kept = self.actions.join(
             F.broadcast(self.reported_sessions), ["taskid", "session_id"], "left_semi"
         )
+        return kept.select("taskid", *ACTION_COLUMNS)
 
     # -- result tables ------------------------------------------------------------
 

@@ -27,6 +27,7 @@ from visitflow.plans.task_plan import TaskPlan, plan_task, single_task
 from visitflow.sources import read_actions as _read_actions
 from visitflow.sources import read_tasks, read_users
 from visitflow.sources import loaders
+from visitflow.sources.schemas import ACTION_COLUMNS
 from visitflow.streaming import jobs as streams
 
 # Task analysed by the single-task reports unless another is given.
@@ -320,13 +321,15 @@ def task_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAUL
 def sampled_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
     plan = _plan(spark, folder, task_id)
     ids = plan.sample.select("taskid", "session_id")
-    return plan.actions.join(F.broadcast(ids), ["taskid", "session_id"], "left_semi").drop("taskid")
+    kept = plan.actions.join(F.broadcast(ids), ["taskid", "session_id"], "left_semi")
+    return kept.select(*ACTION_COLUMNS)
 
 
 def top_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
     plan = _plan(spark, folder, task_id)
     ids = plan.top_sessions.select("taskid", "session_id").distinct()
-    return plan.actions.join(F.broadcast(ids), ["taskid", "session_id"], "left_semi").drop("taskid")
+    kept = plan.actions.join(F.broadcast(ids), ["taskid", "session_id"], "left_semi")
+    return kept.select(*ACTION_COLUMNS)
 
 
 def sample_quotas(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
