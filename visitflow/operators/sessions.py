@@ -59,6 +59,51 @@ def aggregate_sessions(actions: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
+def session_day_partials(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Partial session roll-ups per (keys, session, delivery day).
+
+    ``merge_session_partials`` combines the partials of any set of days into
+    the rows ``aggregate_sessions`` computes from the same actions, so a
+    roll-up over many overlapping day ranges reuses one pass over the rows.
+    """
+    keys = list(keys)
+    return (
+        actions.where(F.col("session_id").isNotNull())
+        .groupBy(*keys, "session_id", "date")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.collect_set("search_keyword").alias("search_keywords"),
+            F.collect_set("click_category_id").alias("click_category_ids"),
+            F.min("action_time").alias("first_time"),
+            F.max("action_time").alias("last_time"),
+            F.count("*").alias("steps"),
+        )
+    )
+
+
+def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Session rows from the day partials of ``session_day_partials``."""
+    keys = list(keys)
+
+    def union_of(c: str):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
+
+    return (
+        partials.groupBy(*keys, "session_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            union_of("search_keywords"),
+            union_of("click_category_ids"),
+            F.min("first_time").alias("start_time"),
+            F.timestamp_diff("SECOND", F.min("first_time"), F.max("last_time")).alias(
+                "visit_length"
+            ),
+            F.sum("steps").cast("bigint").alias("step_length"),
+        )
+        .select(*keys, *SESSION_COLUMNS)
+    )
+
+
 def _user_attributes(users: DataFrame) -> DataFrame:
     return users.select("user_id", *USER_ATTRIBUTES)
 

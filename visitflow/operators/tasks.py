@@ -70,37 +70,54 @@ def decode_task_params(tasks: DataFrame) -> DataFrame:
     """One row per task: typed filter parameters and an ``error`` code.
 
     Keys are case-sensitive and unknown keys are ignored. With an error every
-    decoded column is NULL.
+    decoded column is NULL. Decoding runs in stages that refer to the previous
+    stage's columns by name, so the JSON is parsed once per task.
     """
-    params = F.from_json(F.col("task_param"), "map<string,string>")
-    raw = {col: _first(F.col("_params"), key) for key, col in PARAM_KEYS.items()}
-    decoded = {
-        "start_date": parse_date(raw["start_date"]),
-        "end_date": parse_date(raw["end_date"]),
-        "start_age": _age(raw["start_age"]),
-        "end_age": _age(raw["end_age"]),
-        "professionals": _text_list(raw["professionals"]),
-        "cities": _text_list(raw["cities"]),
-        "sex": raw["sex"],
-        "keywords": _text_list(raw["keywords"]),
-        "category_ids": _id_list(raw["category_ids"]),
-    }
+    parsed = tasks.select(
+        "task_id",
+        F.col("task_param").isNull().alias("_missing"),
+        F.from_json(F.col("task_param"), "map<string,string>").alias("_params"),
+    )
+    raw = parsed.select(
+        "task_id",
+        "_missing",
+        F.col("_params").isNull().alias("_not_object"),
+        *[_first(F.col("_params"), key).alias(f"_raw_{col}") for key, col in PARAM_KEYS.items()],
+    )
+
+    def r(col: str) -> Column:
+        return F.col(f"_raw_{col}")
+
+    typed = raw.select(
+        "task_id",
+        "_missing",
+        "_not_object",
+        *[r(c) for c in ("start_date", "end_date", "start_age", "end_age")],
+        parse_date(r("start_date")).alias("start_date"),
+        parse_date(r("end_date")).alias("end_date"),
+        _age(r("start_age")).alias("start_age"),
+        _age(r("end_age")).alias("end_age"),
+        _text_list(r("professionals")).alias("professionals"),
+        _text_list(r("cities")).alias("cities"),
+        r("sex").alias("sex"),
+        _text_list(r("keywords")).alias("keywords"),
+        _id_list(r("category_ids")).alias("category_ids"),
+    )
 
     def bad(col: str) -> Column:
-        return raw[col].isNotNull() & decoded[col].isNull()
+        return r(col).isNotNull() & F.col(col).isNull()
 
     error = (
-        F.when(F.col("task_param").isNull(), F.lit(NO_PARAM))
-        .when(F.col("_params").isNull(), F.lit(BAD_JSON))
+        F.when(F.col("_missing"), F.lit(NO_PARAM))
+        .when(F.col("_not_object"), F.lit(BAD_JSON))
         .when(bad("start_date") | bad("end_date"), F.lit(BAD_DATE))
         .when(bad("start_age") | bad("end_age"), F.lit(BAD_AGE))
     )
-    with_params = tasks.select("task_id", "task_param", params.alias("_params"))
-    with_error = with_params.select("task_id", "_params", error.alias("error"))
+    with_error = typed.select("task_id", *DECODED_COLUMNS, error.alias("error"))
     ok = F.col("error").isNull()
     return with_error.select(
         "task_id",
-        *[F.when(ok, decoded[c]).alias(c) for c in DECODED_COLUMNS],
+        *[F.when(ok, F.col(c)).alias(c) for c in DECODED_COLUMNS],
         "error",
     )
 

@@ -1,23 +1,26 @@
 """One or many analysis requests, planned together over one scan of the log.
 
-The decoded task table is joined to the typed action log by date range, which
-tags every in-range action with the id of each task that selects its day. All
-later steps key by ``taskid``: sessions, the audience and keyword filters
-(parameters are columns of the joined task row), statistics, sampling and
-top-k. One request is simply a task table of one row, so a single request and
-a batch of requests share one code path and one scan.
+The typed action log is first reduced to partial roll-ups per (session,
+delivery day) and per (session, day, category). These partials, not the raw
+rows, are joined to the task table by date range, which tags each with every
+task whose range holds its day; merging the tagged partials per (task,
+session) gives exactly the sessions and category counts that each task's
+clipped range would give. All later steps key by ``taskid``: the audience and
+keyword filters (parameters are columns of the joined task row), statistics,
+sampling and top-k. One request is a task table of one row, so a single
+request and a batch share one code path and one scan.
 
 Scale notes:
 
-* The task table is broadcast, so its size is checked first
-  (``MAX_TASKS_PER_PLAN``); larger batches are split by the caller.
+* The task table is brought to the driver once, checked against
+  ``MAX_TASKS_PER_PLAN`` and broadcast; larger batches are split by the caller.
 * The union of all task date ranges is pushed to the Parquet scan as text
   bounds on the stored ``date`` column.
-* Category results are sums of a per-(task, session, category) pre-aggregate,
-  so the session filter is applied to that table instead of the raw rows.
-* Raw rows are joined back only for the sampled and top sessions, whose id
-  set is bounded by ``tasks * (sample_size + top_n * sessions_per_category)``
-  and is broadcast.
+* Tagging multiplies only day partials by the number of overlapping tasks,
+  never raw rows; a crawler session becomes one partial per day.
+* Raw rows are joined back only for results that list actions. For the
+  sampled and top sessions the id set is bounded by
+  ``tasks * (sample_size + top_n * sessions_per_category)`` and broadcast.
 """
 
 from __future__ import annotations
@@ -38,7 +41,12 @@ from visitflow.operators.categories import (
 )
 from visitflow.operators.filters import task_condition
 from visitflow.operators.sampling import hourly_session_counts, sample_quotas, sample_sessions
-from visitflow.operators.sessions import ENRICHED_COLUMNS, aggregate_sessions, enrich_sessions
+from visitflow.operators.sessions import (
+    ENRICHED_COLUMNS,
+    enrich_sessions,
+    merge_session_partials,
+    session_day_partials,
+)
 from visitflow.operators.stats import bucket_counts, shares_from_counts
 from visitflow.operators.tasks import DECODED_COLUMNS, decode_task_params
 from visitflow.sources.schemas import ACTION_COLUMNS
@@ -69,18 +77,13 @@ class DateBounds:
     end: dt.date | None
 
 
-def task_bounds(tasks: DataFrame) -> tuple[int, DateBounds]:
-    """Number of tasks and the union of their date ranges (one small aggregate)."""
-    row = tasks.agg(
-        F.count("*").alias("n"),
-        F.min("start_date").alias("lo"),
-        F.max("end_date").alias("hi"),
-        F.count_if(F.col("start_date").isNull()).alias("open_lo"),
-        F.count_if(F.col("end_date").isNull()).alias("open_hi"),
-    ).first()
-    lo = None if row["open_lo"] else row["lo"]
-    hi = None if row["open_hi"] else row["hi"]
-    return row["n"], DateBounds(lo, hi)
+def task_bounds(rows: list) -> DateBounds:
+    """The union of the date ranges of the given task rows."""
+    starts = [r["start_date"] for r in rows]
+    ends = [r["end_date"] for r in rows]
+    lo = None if not starts or None in starts else min(starts)
+    hi = None if not ends or None in ends else max(ends)
+    return DateBounds(lo, hi)
 
 
 def _in_task_range(date: Column) -> Column:
@@ -92,7 +95,9 @@ class TaskPlan:
     """Lazy results of a set of usable tasks over one action log and user table.
 
     ``tasks`` holds decoded, usable tasks with a ``taskid`` column (see
-    ``usable_task_table``). Every result is keyed by ``taskid``.
+    ``usable_task_table``); at most ``MAX_TASKS_PER_PLAN`` of them are brought
+    to the driver, checked and planned as a local table. Every result is
+    keyed by ``taskid``.
     """
 
     def __init__(
@@ -105,14 +110,18 @@ class TaskPlan:
         top_n: int = 10,
         sessions_per_category: int = 10,
     ):
-        n_tasks, bounds = task_bounds(tasks)
-        if n_tasks > MAX_TASKS_PER_PLAN:
+        rows = tasks.limit(MAX_TASKS_PER_PLAN + 1).collect()
+        if len(rows) > MAX_TASKS_PER_PLAN:
             raise ValueError(
-                f"{n_tasks} tasks exceed the {MAX_TASKS_PER_PLAN} planned together;"
+                f"more than {MAX_TASKS_PER_PLAN} tasks to plan together;"
                 " split them into batches"
             )
-        self.n_tasks = n_tasks
-        self.bounds = bounds
+        spark = raw_actions.sparkSession
+        self.n_tasks = len(rows)
+        self.bounds = task_bounds(rows)
+        # The checked, decoded task rows are planned as a small local table,
+        # so the large plans never carry the JSON decoding.
+        tasks = spark.createDataFrame(rows, tasks.schema)
         self.raw_actions = raw_actions
         self.users = users
         self.tasks = tasks
@@ -125,21 +134,42 @@ class TaskPlan:
 
     @cached_property
     def actions(self) -> DataFrame:
-        """Typed in-range actions with a session id, tagged with each selecting task."""
+        """Typed actions with a session id, in the union of the task ranges."""
         pushed = actions_in_date_range(self.raw_actions, self.bounds.start, self.bounds.end)
-        typed = normalize_actions(pushed).where(F.col("session_id").isNotNull())
-        ranges = self.tasks.select(
+        return normalize_actions(pushed).where(F.col("session_id").isNotNull())
+
+    @cached_property
+    def ranges(self) -> DataFrame:
+        return self.tasks.select(
             "taskid",
             F.col("start_date").alias("_t_start"),
             F.col("end_date").alias("_t_end"),
         )
-        tagged = typed.join(F.broadcast(ranges), _in_task_range(F.col("date")), "inner")
-        return tagged.select("taskid", *ACTION_COLUMNS)
+
+    def _tag(self, partials: DataFrame) -> DataFrame:
+        """Partials keyed by delivery day, tagged with every task whose range holds it."""
+        tagged = partials.join(F.broadcast(self.ranges), _in_task_range(F.col("date")))
+        return tagged.drop("_t_start", "_t_end")
+
+    def actions_of(self, ids: DataFrame, bounded: bool = False) -> DataFrame:
+        """The in-range actions of the given (taskid, session_id) pairs, copies kept.
+
+        ``bounded`` marks an id set of proven small size, which is broadcast;
+        otherwise the join shuffles on the session id and adaptive execution
+        splits a skewed session's partition.
+        """
+        keyed = ids.select("taskid", F.col("session_id").alias("_sid")).join(
+            F.broadcast(self.ranges), "taskid"
+        )
+        if bounded:
+            keyed = F.broadcast(keyed)
+        cond = (F.col("session_id") == F.col("_sid")) & _in_task_range(F.col("date"))
+        return self.actions.join(keyed, cond).select("taskid", *ACTION_COLUMNS)
 
     @cached_property
     def sessions(self) -> DataFrame:
         """Sessions each task selects: clipped to its range, enriched, filtered."""
-        rolled = aggregate_sessions(self.actions, TASK_KEY)
+        rolled = merge_session_partials(self._tag(session_day_partials(self.actions)), TASK_KEY)
         enriched = enrich_sessions(rolled, self.users)
         params = self.tasks.select(
             "taskid", *[F.col(c).alias(f"_p_{c}") for c in DECODED_COLUMNS]
@@ -150,18 +180,19 @@ class TaskPlan:
     @cached_property
     def session_categories(self) -> DataFrame:
         """Clicks, orders and payments per (task, selected session, category)."""
-        per_session = session_category_counts(self.actions, TASK_KEY)
+        per_day = session_category_counts(self.actions, ["date"])
+        per_task = self._tag(per_day).groupBy("taskid", "session_id", "category_id").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
+        )
         selected = self.sessions.select("taskid", "session_id")
-        return per_session.join(selected, ["taskid", "session_id"], "left_semi")
+        return per_task.join(selected, ["taskid", "session_id"], "left_semi")
 
     # -- results ----------------------------------------------------------------
 
     @cached_property
     def session_actions(self) -> DataFrame:
         """Every in-range action of the selected sessions, copies kept."""
-        selected = self.sessions.select("taskid", "session_id")
-        kept = self.actions.join(selected, ["taskid", "session_id"], "left_semi")
-        return kept.select("taskid", *ACTION_COLUMNS)
+        return self.actions_of(self.sessions)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -220,22 +251,29 @@ class TaskPlan:
     @cached_property
     def details(self) -> DataFrame:
         """Every in-range action of the sampled and top sessions, each row once."""
-        kept = self.actions.join(
-            F.broadcast(self.reported_sessions), ["taskid", "session_id"], "left_semi"
-        )
-        return kept.select("taskid", *ACTION_COLUMNS)
-
-    # -- result tables ------------------------------------------------------------
+        return self.actions_of(self.reported_sessions, bounded=True)
+
+    def result_table(self, name: str) -> DataFrame:
+        """One of the five result tables in its stored column layout."""
+        builders = {
+            "session_aggr_stat": lambda: format_stats(self.stats),
+            "session_random_extract": lambda: format_sample(self.sample),
+            "session_detail": lambda: format_details(self.details),
+            "top10_category": lambda: format_top_categories(self.top_categories),
+            "top10_session": lambda: format_top_sessions(self.top_sessions),
+        }
+        return builders[name]()
 
     def result_tables(self) -> dict[str, DataFrame]:
         """The five result tables in their stored column layout."""
-        return {
-            "session_aggr_stat": format_stats(self.stats),
-            "session_random_extract": format_sample(self.sample),
-            "session_detail": format_details(self.details),
-            "top10_category": format_top_categories(self.top_categories),
-            "top10_session": format_top_sessions(self.top_sessions),
-        }
+        names = [
+            "session_aggr_stat",
+            "session_random_extract",
+            "session_detail",
+            "top10_category",
+            "top10_session",
+        ]
+        return {name: self.result_table(name) for name in names}
 
     def formatted_category_stats(self) -> DataFrame:
         return format_category_stats(self.category_stats)

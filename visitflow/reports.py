@@ -320,16 +320,13 @@ def task_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAUL
 
 def sampled_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
     plan = _plan(spark, folder, task_id)
-    ids = plan.sample.select("taskid", "session_id")
-    kept = plan.actions.join(F.broadcast(ids), ["taskid", "session_id"], "left_semi")
-    return kept.select(*ACTION_COLUMNS)
+    return plan.actions_of(plan.sample, bounded=True).select(*ACTION_COLUMNS)
 
 
 def top_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
     plan = _plan(spark, folder, task_id)
     ids = plan.top_sessions.select("taskid", "session_id").distinct()
-    kept = plan.actions.join(F.broadcast(ids), ["taskid", "session_id"], "left_semi")
-    return kept.select(*ACTION_COLUMNS)
+    return plan.actions_of(ids, bounded=True).select(*ACTION_COLUMNS)
 
 
 def sample_quotas(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
@@ -337,23 +334,23 @@ def sample_quotas(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK)
 
 
 def task_session_stats(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    return _plan(spark, folder, task_id).result_tables()["session_aggr_stat"]
+    return _plan(spark, folder, task_id).result_table("session_aggr_stat")
 
 
 def task_session_sample(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    return _plan(spark, folder, task_id).result_tables()["session_random_extract"]
+    return _plan(spark, folder, task_id).result_table("session_random_extract")
 
 
 def task_session_details(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    return _plan(spark, folder, task_id).result_tables()["session_detail"]
+    return _plan(spark, folder, task_id).result_table("session_detail")
 
 
 def task_top_categories(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    return _plan(spark, folder, task_id).result_tables()["top10_category"]
+    return _plan(spark, folder, task_id).result_table("top10_category")
 
 
 def task_top_sessions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    return _plan(spark, folder, task_id).result_tables()["top10_session"]
+    return _plan(spark, folder, task_id).result_table("top10_session")
 
 
 def task_category_stats(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
