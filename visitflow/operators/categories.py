@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.functions.buckets import share
+
 CLICK, ORDER, PAY = 0, 1, 2
 COUNT_COLUMNS = ["click_count", "order_count", "pay_count"]
 
@@ -202,3 +204,30 @@ def top_categories_by_group(
     return top_categories(counts, n, [group]).select(
         group, "category_id", *COUNT_COLUMNS, "category_rank"
     )
+
+
+def category_funnel(actions: DataFrame) -> DataFrame:
+    """Per category: sessions that clicked it, also ordered it, also paid for it.
+
+    Built on the per-(session, category) counts, so each session counts once
+    per category however many rows it has. ``order_rate`` is the share of
+    clicking sessions that also ordered, ``pay_rate`` the share of those that
+    also paid, both rounded half up to two decimals exactly.
+    """
+    per_session = session_category_counts(actions)
+    clicked = F.col("click_count") > 0
+    ordered = clicked & (F.col("order_count") > 0)
+    paid = ordered & (F.col("pay_count") > 0)
+    funnel = per_session.groupBy("category_id").agg(
+        F.count_if(clicked).alias("click_sessions"),
+        F.count_if(ordered).alias("order_sessions"),
+        F.count_if(paid).alias("pay_sessions"),
+    )
+    return funnel.select(
+        "category_id",
+        "click_sessions",
+        "order_sessions",
+        "pay_sessions",
+        share(F.col("order_sessions"), F.col("click_sessions")).alias("order_rate"),
+        share(F.col("pay_sessions"), F.col("order_sessions")).alias("pay_rate"),
+    )

@@ -284,6 +284,10 @@ def product_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return categories.product_action_counts(typed_actions(spark, folder))
 
 
+def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return categories.category_funnel(typed_actions(spark, folder))
+
+
 def category_session_reach(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_session_reach(typed_actions(spark, folder))
 
