@@ -68,17 +68,3 @@ def actions_in_date_range(
     if hi is not None:
         cond = (c <= F.lit(hi)) & cond
     return raw.where(cond)
-
-
-def typed_actions_in_date_range(
-    actions: DataFrame,
-    start: dt.date | str | None,
-    end: dt.date | str | None,
-) -> DataFrame:
-    """As ``actions_in_date_range`` on a log that is already typed (date column)."""
-    c = F.col("date")
-    if start is not None:
-        actions = actions.where(c >= F.lit(_iso(start)).cast("date"))
-    if end is not None:
-        actions = actions.where(c <= F.lit(_iso(end)).cast("date"))
-    return actions

@@ -120,8 +120,3 @@ def decode_task_params(tasks: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in DECODED_COLUMNS],
         "error",
     )
-
-
-def usable_tasks(decoded: DataFrame) -> DataFrame:
-    """Decoded tasks whose parameters are usable (``error`` is NULL)."""
-    return decoded.where(F.col("error").isNull()).drop("error")

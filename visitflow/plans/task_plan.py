@@ -288,19 +288,20 @@ def usable_task_table(decoded: DataFrame) -> DataFrame:
 
 
 def single_task(tasks: DataFrame, task_id: int) -> DataFrame:
-    """The decoded row of one task as a one-row task table; raises if unusable.
+    """The decoded row of one task as a one-row local task table; raises if unusable.
 
     Only this one decoded row is brought to the driver, to check it.
     """
     decoded = decode_task_params(tasks.where(F.col("task_id") == F.lit(task_id)))
-    rows = decoded.select("task_id", "error").collect()
+    rows = decoded.collect()
     if not rows:
         raise TaskError(f"unknown task {task_id}")
     if len(rows) > 1:
         raise TaskError(f"task id {task_id} is not unique")
     if rows[0]["error"] is not None:
         raise TaskError(f"task {task_id} has unusable parameters: {rows[0]['error']}")
-    return usable_task_table(decoded)
+    local = tasks.sparkSession.createDataFrame(rows, decoded.schema)
+    return usable_task_table(local)
 
 
 def plan_task(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators.actions import normalize_actions
@@ -79,15 +79,16 @@ def load_user_info(users: DataFrame, target: str, quarantine_target: str) -> Loa
     """
     users = check_schema(users, USER_SCHEMA, "user table")
     spark = users.sparkSession
-    same_id = F.count("*").over(Window.partitionBy("user_id"))
-    counted = users.withColumn("_rows", same_id)
-    good = counted.where(F.col("user_id").isNotNull() & (F.col("_rows") == 1)).drop("_rows")
-    reason = F.when(F.col("user_id").isNull(), F.lit("no_user_id")).otherwise(
-        F.lit("repeated_user_id")
+    keyed = users.where(F.col("user_id").isNotNull())
+    shared = keyed.groupBy("user_id").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    good = keyed.join(shared.select("user_id"), "user_id", "left_anti").select(*USER_SCHEMA.names)
+    repeated = keyed.join(shared.select("user_id"), "user_id", "left_semi").select(
+        *USER_SCHEMA.names, F.lit("repeated_user_id").alias("reason")
     )
-    bad = counted.where(F.col("user_id").isNull() | (F.col("_rows") > 1)).select(
-        *USER_SCHEMA.names, reason.alias("reason")
+    no_id = users.where(F.col("user_id").isNull()).select(
+        *USER_SCHEMA.names, F.lit("no_user_id").alias("reason")
     )
+    bad = repeated.unionByName(no_id)
     good.write.mode("overwrite").parquet(target)
     bad.write.mode("overwrite").parquet(quarantine_target)
     quarantine = spark.read.parquet(quarantine_target)
