@@ -125,3 +125,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     tasks = tasks_df(spark, {1: both_days()})
     again = plan_task(shuffled_actions, users_df(spark), tasks, 1).result_table("top10_session")
     assert sorted(base.collect()) == sorted(again.collect())
+
+
+def test_combined_filter_equals_task_selection(spark):
+    from visitflow.operators.filters import filter_sessions
+    from visitflow.operators.sessions import aggregate_sessions, enrich_sessions
+    from visitflow.operators.actions import normalize_actions
+
+    params = both_days(sex="female", categoryIds="12,1")
+    via_task = {r["session_id"] for r in plan(spark, params).sessions.collect()}
+    enriched = enrich_sessions(aggregate_sessions(normalize_actions(actions_df(spark))), users_df(spark))
+    direct = filter_sessions(enriched, {"sex": "female", "category_ids": [12, 1]})
+    assert via_task == {r["session_id"] for r in direct.collect()} == {"s2", "s5"}

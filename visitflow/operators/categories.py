@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.buckets import share
+from visitflow.operators.ranking import global_row_number
 
 CLICK, ORDER, PAY = 0, 1, 2
 COUNT_COLUMNS = ["click_count", "order_count", "pay_count"]
@@ -117,9 +118,12 @@ def category_order() -> list[Column]:
 def rank_categories(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every category with its distinct rank 1..N in the hottest-first order.
 
-    The input holds one row per category (per group), so a full ranking
-    without group keys sorts one row per category of the vocabulary.
+    Within groups the rank is a window per group. Without group keys the
+    input has one row per category of the vocabulary and is ranked by
+    ``global_row_number``, which checks its size before using one task.
     """
+    if not keys:
+        return global_row_number(counts, category_order(), "category_rank")
     w = Window.partitionBy(*keys).orderBy(*category_order())
     return counts.withColumn("category_rank", F.row_number().over(w))
 
@@ -128,9 +132,11 @@ def top_categories(counts: DataFrame, n: int = 10, keys: Sequence[str] = ()) ->
     """The first ``n`` categories of each group in the hottest-first order.
 
     The constant bound lets Spark cut every map partition to ``n`` rows per
-    group (``WindowGroupLimit``) before rows are brought together.
+    group (``WindowGroupLimit``) before rows are brought together; without
+    group keys this is a ``TakeOrderedAndProject`` of ``n`` rows.
     """
-    ranked = rank_categories(counts, keys)
+    w = Window.partitionBy(*keys).orderBy(*category_order())
+    ranked = counts.withColumn("category_rank", F.row_number().over(w))
     return ranked.where(F.col("category_rank") <= n)
 
 

@@ -100,3 +100,20 @@ def task_condition(prefix: str = "") -> Column:
         & overlap_condition(F.col("search_keywords"), p("keywords"))
         & overlap_condition(F.col("click_category_ids"), p("category_ids"))
     )
+
+
+def filter_sessions(sessions: DataFrame, params: dict) -> DataFrame:
+    """All six filters of one request, from its decoded parameters.
+
+    ``params`` holds the decoded columns of a task row (``start_age``,
+    ``end_age``, ``professionals``, ``cities``, ``sex``, ``keywords``,
+    ``category_ids``); missing or None parameters pass every session.
+    Catalyst merges the conditions into one filter.
+    """
+    get = params.get
+    out = filter_age(sessions, get("start_age"), get("end_age"))
+    out = filter_professionals(out, get("professionals"))
+    out = filter_cities(out, get("cities"))
+    out = filter_sex(out, get("sex"))
+    out = filter_keywords(out, get("keywords"))
+    return filter_categories(out, get("category_ids"))
