@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, as DuckDB SQL over views named after the tables.
+"""Expected results of the reports, as DuckDB SQL over views named after the tables.
 
 Each ``.sql`` file beside a report's code states what that report returns,
 independently of the Spark implementation; the tests run it in DuckDB and
@@ -13,7 +13,7 @@ from importlib import resources
 SQL_PACKAGES = ["visitflow.operators.sql", "visitflow.plans.sql"]
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Report name to its SQL text, for every ``.sql`` file of the library."""
     out: dict[str, str] = {}
     for package in SQL_PACKAGES:
