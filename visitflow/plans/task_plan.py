@@ -49,6 +49,7 @@ from visitflow.operators.sessions import (
 )
 from visitflow.operators.stats import bucket_counts, shares_from_counts
 from visitflow.operators.tasks import DECODED_COLUMNS, decode_task_params
+from visitflow.plans.storage import literal_table
 from visitflow.sources.schemas import ACTION_COLUMNS
 from visitflow.plans.formats import (
     format_category_stats,
@@ -121,7 +122,7 @@ class TaskPlan:
         self.bounds = task_bounds(rows)
         # The checked, decoded task rows are planned as a small local table,
         # so the large plans never carry the JSON decoding.
-        tasks = spark.createDataFrame(rows, tasks.schema)
+        tasks = literal_table(spark, rows, tasks.schema)
         self.raw_actions = raw_actions
         self.users = users
         self.tasks = tasks
@@ -300,7 +301,7 @@ def single_task(tasks: DataFrame, task_id: int) -> DataFrame:
         raise TaskError(f"task id {task_id} is not unique")
     if rows[0]["error"] is not None:
         raise TaskError(f"task {task_id} has unusable parameters: {rows[0]['error']}")
-    local = tasks.sparkSession.createDataFrame(rows, decoded.schema)
+    local = literal_table(tasks.sparkSession, rows, decoded.schema)
     return usable_task_table(local)
 
 
