@@ -77,6 +77,16 @@ def product_action_counts(actions: DataFrame) -> DataFrame:
     return product_events(actions).groupBy("product_id").agg(*kind_counts())
 
 
+def top_products(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` hottest products by clicks, then orders, then payments, lower id first."""
+    counts = product_action_counts(actions)
+    w = Window.orderBy(
+        F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("product_id")
+    )
+    ranked = counts.withColumn("product_rank", F.row_number().over(w))
+    return ranked.where(F.col("product_rank") <= n)
+
+
 def visited_categories(actions: DataFrame) -> DataFrame:
     """Distinct categories that were clicked, ordered or paid for."""
     return category_events(actions).select("category_id").distinct()

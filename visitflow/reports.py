@@ -284,6 +284,10 @@ def product_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return categories.product_action_counts(typed_actions(spark, folder))
 
 
+def top_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return categories.top_products(typed_actions(spark, folder), n)
+
+
 def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_funnel(typed_actions(spark, folder))
 
