@@ -23,7 +23,7 @@ from visitflow.operators.actions import normalize_actions as _normalize
 from visitflow.operators.tasks import decode_task_params as _decode
 from visitflow.plans import jobs
 from visitflow.plans.storage import scratch_folder
-from visitflow.plans.task_plan import TaskPlan, plan_task, single_task
+from visitflow.plans.task_plan import TaskPlan, plan_task
 from visitflow.sources import read_actions as _read_actions
 from visitflow.sources import read_tasks, read_users
 from visitflow.sources import loaders
