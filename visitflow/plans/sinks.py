@@ -37,12 +37,18 @@ def write_task_table(df: DataFrame, root: str, table: str, task_id: int) -> None
 
 
 def write_tasks_table(
-    df: DataFrame, root: str, table: str, task_ids: Iterable[int]
+    df: DataFrame,
+    root: str,
+    table: str,
+    task_ids: Iterable[int],
+    tasks_with_rows: DataFrame | None = None,
 ) -> None:
     """Replace the rows of every listed task in one result table.
 
     One write job covers all tasks; tasks without rows are then emptied one
-    by one (their id list is at most the number of tasks planned together).
+    by one (at most the number of tasks planned together). Which tasks have
+    rows is taken from ``tasks_with_rows`` (any frame with a ``taskid``
+    column) when computing ``df`` again would be costly, else from ``df``.
     """
     task_ids = sorted(int(t) for t in task_ids)
     (
@@ -51,7 +57,8 @@ def write_tasks_table(
         .partitionBy("taskid")
         .parquet(f"{root.rstrip('/')}/{table}")
     )
-    present = {r["taskid"] for r in df.select("taskid").distinct().collect()}
+    source = tasks_with_rows if tasks_with_rows is not None else df
+    present = {r["taskid"] for r in source.select("taskid").distinct().collect()}
     empty = df.limit(0).drop("taskid")
     for task_id in task_ids:
         if task_id not in present:
