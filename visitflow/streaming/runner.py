@@ -58,15 +58,11 @@ def overwrite_each_batch(
     return write
 
 
-def versioned_changes(
-    changes: str, after: Callable[[SparkSession], None] | None = None
-) -> Callable[[DataFrame, int], None]:
+def versioned_changes(changes: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing changed keys to ``<changes>/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes.rstrip('/')}/batch={batch_id}")
-        if after is not None:
-            after(batch.sparkSession)
 
     return write
 

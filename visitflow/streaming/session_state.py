@@ -1,0 +1,156 @@
+"""Incremental session summaries for streams: per-session state, signed deltas.
+
+A keyed streaming aggregate in update mode emits only the new value of a
+changed session, so summaries over sessions (bucket counts, hourly counts)
+would have to be recomputed from every session. Here a per-session state
+(``applyInPandasWithState``) holds the scalar roll-up of each session and,
+for every session a micro-batch touches, emits its previous version with
+sign -1 and its new version with sign +1. Each micro-batch then adds the
+signed counts to the previous batch's totals, so the work per batch grows
+with the sessions it changed, not with all sessions seen. Totals are written
+per batch id, which makes a replayed batch rewrite the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "user_id long, first_time timestamp_ntz, last_time timestamp_ntz, steps long"
+VERSION_SCHEMA = (
+    "session_id string, sign int, user_id long, start_time timestamp_ntz,"
+    " visit_length long, step_length long"
+)
+
+
+def _version(session_id: str, sign: int, user, first, last, steps) -> dict:
+    visit = None
+    if first is not None and last is not None and not pd.isna(first) and not pd.isna(last):
+        visit = int((pd.Timestamp(last) - pd.Timestamp(first)).total_seconds())
+    return {
+        "session_id": session_id,
+        "sign": sign,
+        "user_id": None if user is None or pd.isna(user) else int(user),
+        "start_time": None if first is None or pd.isna(first) else pd.Timestamp(first),
+        "visit_length": visit,
+        "step_length": int(steps),
+    }
+
+
+def _min(a, b):
+    if a is None or pd.isna(a):
+        return b
+    if b is None or pd.isna(b):
+        return a
+    return min(a, b)
+
+
+def _max(a, b):
+    if a is None or pd.isna(a):
+        return b
+    if b is None or pd.isna(b):
+        return a
+    return max(a, b)
+
+
+def session_versions(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Fold one session's new rows into its state; emit its old and new version."""
+    (session_id,) = key
+    user = first = last = None
+    steps = 0
+    for pdf in batches:
+        users = pdf["user_id"].dropna()
+        times = pdf["action_time"].dropna()
+        user = _min(user, users.min() if len(users) else None)
+        first = _min(first, times.min() if len(times) else None)
+        last = _max(last, times.max() if len(times) else None)
+        steps += len(pdf)
+    rows = []
+    if state.exists:
+        old_user, old_first, old_last, old_steps = state.get
+        rows.append(_version(session_id, -1, old_user, old_first, old_last, old_steps))
+        user, first, last = _min(user, old_user), _min(first, old_first), _max(last, old_last)
+        steps += old_steps
+    state.update(
+        (
+            None if user is None or pd.isna(user) else int(user),
+            None if first is None or pd.isna(first) else pd.Timestamp(first).to_pydatetime(),
+            None if last is None or pd.isna(last) else pd.Timestamp(last).to_pydatetime(),
+            int(steps),
+        )
+    )
+    rows.append(_version(session_id, 1, user, first, last, steps))
+    yield pd.DataFrame(rows, columns=[f.split()[0] for f in VERSION_SCHEMA.split(", ")])
+
+
+def versioned_sessions(typed_stream: DataFrame) -> DataFrame:
+    """Signed old and new versions of every session each micro-batch changes."""
+    rows = typed_stream.where(F.col("session_id").isNotNull()).select(
+        "session_id", "user_id", "action_time"
+    )
+    return rows.groupBy("session_id").applyInPandasWithState(
+        session_versions, VERSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def accumulate_totals(
+    totals: str,
+    users: DataFrame,
+    signed_counts: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink adding a batch's signed counts to the running totals.
+
+    ``signed_counts`` turns enriched signed versions into additive counts per
+    ``keys``; totals of batch ``b`` are written to ``<totals>/batch=<b>``.
+    """
+    root = totals.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = batch.join(users.select("user_id", "age"), "user_id", "inner").drop("age")
+        delta = signed_counts(known)
+        value_cols = [c for c in delta.columns if c not in keys]
+        previous = _previous_totals(spark, root, batch_id, delta)
+        merged = previous.unionByName(delta).groupBy(*keys).agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in value_cols]
+        )
+        if keys:
+            merged = merged.where(F.col(value_cols[0]) != 0)
+        merged.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    return write
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+
+def _previous_totals(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
+    """Totals of the latest batch before ``batch_id``; none before the first."""
+    if batch_id == 0:
+        return like.limit(0)
+    try:
+        history = spark.read.schema(_with_batch(like.schema)).parquet(root)
+    except AnalysisException:
+        return like.limit(0)
+    earlier = history.where(F.col("batch") < F.lit(batch_id))
+    last = earlier.agg(F.max("batch")).first()[0]
+    if last is None:
+        return like.limit(0)
+    return earlier.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
+def latest_totals(spark: SparkSession, totals: str, schema: T.StructType) -> DataFrame:
+    """The running totals after the last processed micro-batch."""
+    history = spark.read.schema(_with_batch(schema)).parquet(totals)
+    last = history.agg(F.max("batch")).first()[0]
+    return history.where(F.col("batch") == F.lit(last)).drop("batch")
