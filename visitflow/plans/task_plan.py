@@ -97,8 +97,8 @@ class TaskPlan:
 
     ``tasks`` holds decoded, usable tasks with a ``taskid`` column (see
     ``usable_task_table``); at most ``MAX_TASKS_PER_PLAN`` of them are brought
-    to the driver, checked and planned as a local table. Every result is
-    keyed by ``taskid``.
+    to the driver, checked and planned again as JVM-side constants. Every
+    result is keyed by ``taskid``.
     """
 
     def __init__(
@@ -120,8 +120,8 @@ class TaskPlan:
         spark = raw_actions.sparkSession
         self.n_tasks = len(rows)
         self.bounds = task_bounds(rows)
-        # The checked, decoded task rows are planned as a small local table,
-        # so the large plans never carry the JSON decoding.
+        # The checked, decoded task rows are planned as constants, so the
+        # large plans never carry the JSON decoding.
         tasks = literal_table(spark, rows, tasks.schema)
         self.raw_actions = raw_actions
         self.users = users
@@ -289,7 +289,7 @@ def usable_task_table(decoded: DataFrame) -> DataFrame:
 
 
 def single_task(tasks: DataFrame, task_id: int) -> DataFrame:
-    """The decoded row of one task as a one-row local task table; raises if unusable.
+    """The decoded row of one task as a one-row task table; raises if unusable.
 
     Only this one decoded row is brought to the driver, to check it.
     """
