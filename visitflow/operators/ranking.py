@@ -28,8 +28,13 @@ def global_row_number(
     single_task_limit: int = SINGLE_TASK_LIMIT,
     ranges: int | None = None,
 ) -> DataFrame:
-    """``df`` with ``name`` = 1..N, the row's position in ``order`` (a total order)."""
+    """``df`` with ``name`` = 1..N, the row's position in ``order`` (a total order).
+
+    ``df`` is materialized once first, so checking its size does not compute
+    it a second time.
+    """
     order = list(order)
+    df = reuse(df)
     if df.limit(single_task_limit + 1).count() <= single_task_limit:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     spark = df.sparkSession
