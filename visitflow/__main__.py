@@ -3,6 +3,7 @@
     python -m visitflow run-task --actions A --users U --tasks T --task-id 3 --out ROOT
     python -m visitflow run-all  --actions A --users U --tasks T --out ROOT
     python -m visitflow load-actions --actions A --out ROOT
+    python -m visitflow stream-ingest --source DIR --out ROOT [--max-files N]
 
 Sources are catalog table names or Parquet paths. Results are written under
 ROOT as ``<table>/taskid=<id>``.
@@ -18,6 +19,7 @@ from visitflow.plans import jobs
 from visitflow.session import get_session
 from visitflow.sources import read_actions, read_tasks, read_users
 from visitflow.sources.loaders import load_action_log
+from visitflow.streaming.jobs import stream_ingest_actions
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,9 +38,22 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--actions", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--master")
+    p = sub.add_parser("stream-ingest")
+    p.add_argument("--source", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--max-files", type=int)
+    p.add_argument("--master")
     args = parser.parse_args(argv)
 
     spark = get_session(master=args.master)
+    if args.command == "stream-ingest":
+        out = args.out.rstrip("/")
+        table = stream_ingest_actions(
+            spark, args.source, f"{out}/user_visit_action", f"{out}/quarantine", f"{out}/_work",
+            args.max_files,
+        )
+        print(json.dumps({"rows": table.count()}))
+        return 0
     actions = read_actions(spark, args.actions)
     if args.command == "load-actions":
         result = load_action_log(actions, f"{args.out}/user_visit_action", f"{args.out}/quarantine")
