@@ -37,26 +37,23 @@ def step_column(label: str) -> str:
     return f"step_length_{label}"
 
 
-def _in_bucket(value: Column, lo: int, hi: int | None) -> Column:
-    return value.between(lo, hi) if hi is not None else value >= lo
+def _in_bucket(value: str, lo: int, hi: int | None) -> str:
+    return f"`{value}` BETWEEN {lo} AND {hi}" if hi is not None else f"`{value}` >= {lo}"
+
+
+def _counter(value: str, lo: int, hi: int | None, name: str) -> Column:
+    # One SQL expression per counter keeps plan construction to one call each.
+    return F.expr(f"count_if({_in_bucket(value, lo, hi)})").alias(name)
 
 
 def visit_count_columns(visit_length: str = "visit_length") -> list[Column]:
     """Aggregate columns counting sessions per duration bucket; 0 or NULL in none."""
-    v = F.col(visit_length)
-    return [
-        F.count_if(_in_bucket(v, lo, hi)).alias(visit_column(label))
-        for label, lo, hi in VISIT_BUCKETS
-    ]
+    return [_counter(visit_length, lo, hi, visit_column(label)) for label, lo, hi in VISIT_BUCKETS]
 
 
 def step_count_columns(step_length: str = "step_length") -> list[Column]:
     """Aggregate columns counting sessions per step bucket."""
-    s = F.col(step_length)
-    return [
-        F.count_if(_in_bucket(s, lo, hi)).alias(step_column(label))
-        for label, lo, hi in STEP_BUCKETS
-    ]
+    return [_counter(step_length, lo, hi, step_column(label)) for label, lo, hi in STEP_BUCKETS]
 
 
 def bucket_count_columns(
@@ -78,11 +75,21 @@ def share(n: Column, total: Column) -> Column:
 
 
 def share_columns(total: str = "session_count") -> list[Column]:
-    """The 15 ``*_ratio`` columns from the bucket counts of ``bucket_count_columns``."""
-    t = F.col(total)
+    """The 15 ``*_ratio`` columns from the bucket counts of ``bucket_count_columns``.
+
+    Each share is ``floor((200n + t) / (2t)) / 100`` with 0.0 for ``t = 0``,
+    written as one SQL expression per column.
+    """
     labels = [visit_column(lb) for lb, _, _ in VISIT_BUCKETS]
     labels += [step_column(lb) for lb, _, _ in STEP_BUCKETS]
-    return [share(F.col(c), t).alias(f"{c}_ratio") for c in labels]
+    t = f"`{total}`"
+    return [
+        F.expr(
+            f"CAST(CASE WHEN {t} > 0 THEN floor((200 * `{c}` + {t}) / (2 * {t})) / 100.0"
+            " ELSE 0.0 END AS DOUBLE)"
+        ).alias(f"{c}_ratio")
+        for c in labels
+    ]
 
 
 def ratio_column_names() -> list[str]:
