@@ -1,4 +1,4 @@
-"""One or many analysis requests, planned together over one scan of the log.
+"""One or many analysis requests, planned together over shared scans of the log.
 
 The typed action log is first reduced to partial roll-ups per (session,
 delivery day) and per (session, day, category). These partials, not the raw
@@ -8,7 +8,8 @@ session) gives exactly the sessions and category counts that each task's
 clipped range would give. All later steps key by ``taskid``: the audience and
 keyword filters (parameters are columns of the joined task row), statistics,
 sampling and top-k. One request is a task table of one row, so a single
-request and a batch share one code path and one scan.
+request and a batch share one code path, and a batch scans the log no more
+often than a single request does.
 
 Scale notes:
 
