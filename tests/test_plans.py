@@ -50,3 +50,16 @@ def test_top_k_is_cut_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in text and "Partial" in text
     text = plan_text(reports.top_categories(spark, FOLDER), capsys)
     assert "TakeOrderedAndProject" in text
+
+
+def test_many_tasks_scan_the_log_as_often_as_one(spark, capsys):
+    def scans(df):
+        text = plan_text(df, capsys)
+        return sum(
+            1 for line in text.splitlines()
+            if line.startswith("Location") and "user_visit_action" in line
+        )
+
+    one = scans(reports.task_top_categories(spark, FOLDER, task_id=1))
+    many = scans(reports.multi_task_top_categories(spark, FOLDER))
+    assert one == many == 2
