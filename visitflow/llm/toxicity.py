@@ -7,8 +7,10 @@ resembles an insult with a letter put in or left out, and spelled-out words
 text as its worst sentence.
 
 Kernel values against landmark words (Nyström's method) are the features of a
-linear machine. It is trained on labelled sentences: those of clean texts are
-clean; of a toxic text, the sentence with the most suspicious word is toxic.
+linear machine. It is trained on labelled sentences, each of which stands for
+its words: all sentences of clean texts are clean; of a toxic text, the one
+with the most suspicious word is toxic. Training repeats with the words that
+the machine then finds most suspicious, on either side.
 As the machine is linear in the landmarks' subsequences, all of it folds into
 one table with a weight for each subsequence.
 """
@@ -16,14 +18,14 @@ one table with a weight for each subsequence.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from visitflow.llm.common import labelled_sample, score_texts
 
-SAMPLE, LANDMARKS, CLEAN_WORDS, HARD_WORDS, ROUNDS = 2_500, 256, 8_000, 2_000, 3
+SAMPLE, LANDMARKS, CLEAN_WORDS, HARD_WORDS, VARIANTS, ROUNDS = 2_500, 256, 8_000, 2_000, 2_000, 3
 DECAY, REACH, ALPHABET = 0.6, 5, 64
 _SPELLED = re.compile(r"(?<!\w)\w(?:[\W_]\w){2,}(?!\w)")
 _CUT = re.compile(r"[.!?\n]+")
@@ -58,12 +60,12 @@ def _subsequences(words: list[str]):
             yield owner[same], (codes[same] * ALPHABET + codes[same + i]) * ALPHABET + codes[same + i + j], DECAY ** (i + j - 2)
 
 
-def apply_tables(words: list[str], tables: list[np.ndarray]) -> np.ndarray:
+def apply_tables(words: list[str], tables: Iterable[np.ndarray], count: int) -> np.ndarray:
     """For each word and table the weights of the word's subsequences, relative to the word's own size."""
     parts, size = list(_subsequences(words)), np.zeros(len(words))
     for owner, _, weight in parts:
         size += weight**2 * np.bincount(owner, minlength=len(words))
-    out = np.zeros((len(tables), len(words)))
+    out = np.zeros((count, len(words)))
     for row, table in zip(out, tables, strict=True):
         for owner, code, weight in parts:
             row += weight * np.bincount(owner, table[code], len(words))
@@ -71,7 +73,7 @@ def apply_tables(words: list[str], tables: list[np.ndarray]) -> np.ndarray:
 
 
 def apply_table(words: list[str], table: np.ndarray) -> np.ndarray:
-    return np.concatenate([apply_tables(words[i : i + 20_000], [table])[:, 0] for i in range(0, len(words), 20_000)] or [np.empty(0)])
+    return np.concatenate([apply_tables(words[i : i + 20_000], [table], 1)[:, 0] for i in range(0, len(words), 20_000)] or [np.empty(0)])
 
 
 def _own_table(word: str) -> np.ndarray:
@@ -82,6 +84,11 @@ def _own_table(word: str) -> np.ndarray:
     return table / np.float32(np.sqrt(max(size, 1e-9)))
 
 
+def _with_a_letter_more(word: str, rng: np.random.Generator) -> str:
+    at = rng.integers(1, len(word))
+    return word[:at] + chr(97 + rng.integers(26)) + word[at:]
+
+
 def _separate(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Weights, the last for a constant, that minimise the balanced squared hinge loss (Newton's method)."""
     x = np.concatenate([features, np.ones((len(features), 1))], axis=1)
@@ -106,47 +113,44 @@ class ToxicityModel:
         if not self.learned:
             self.share = float(np.mean(labels)) if labels else 0.0
             return
-        sentences = [[words for s in _CUT.split(t) if (words := words_of(s))] or [{"-"}] for t in texts]
-        bags = [(set().union(*s, words_of(t)), s) for s, t in zip(sentences, texts, strict=True)]
-        toxic = [bag for (bag, _), y in zip(bags, labels, strict=True) if y]
-        clean = Counter(w for (bag, _), y in zip(bags, labels, strict=True) if not y for w in bag)
-        seen = Counter(w for bag in toxic for w in bag)
+        numbers: dict[str, int] = {}
+        bags = [np.array(sorted({numbers.setdefault(w, len(numbers)) for part in _CUT.split(t) for w in words_of(part)} or {numbers.setdefault("-", len(numbers))})) for t in texts]
+        names, y = list(numbers), np.array(labels)
+        in_toxic, in_clean = (np.bincount(np.concatenate([b for b, z in zip(bags, y, strict=True) if z == want]), minlength=len(names)) for want in (1, 0))
+        clean = np.flatnonzero(in_clean)
         # At first, a word is suspicious if many toxic texts have it and no clean one.
-        suspicion = {w: (n if w not in clean else 0) / (1 + clean[w]) for w, n in seen.items()}
+        suspicion, least = np.where(in_clean == 0, in_toxic, 0).astype(float), 3.0
         rng = np.random.default_rng(5)
-        names = sorted(clean)
-        others = [names[i] for i in rng.permutation(len(names))[:CLEAN_WORDS]]
-        hard: list[str] = []
+        rest = rng.permutation(clean)[:CLEAN_WORDS]
         for _ in range(ROUNDS):
-            least = 3 if not hard else -np.inf
-            worst = sorted({w for bag in toxic if suspicion[w := max(sorted(bag), key=suspicion.__getitem__)] >= least})
-            worst = worst or sorted(seen)
-            rest = sorted({*others, *hard})
-            self._fit(worst, rest, rng)
-            known = list(seen)
-            suspicion = dict(zip(known, apply_table(known, self.table), strict=True))
-            hard = [names[i] for i in np.argsort(-apply_table(names, self.table))[:HARD_WORDS]]
-        top = np.array([apply_table(sorted(bag), self.table).max() for bag, _ in bags])
-        y = np.array(labels)
+            worst = np.unique([b[suspicion[b].argmax()] for b, z in zip(bags, y, strict=True) if z])
+            worst = worst[suspicion[worst] >= least] if (suspicion[worst] >= least).any() else worst
+            self._fit([names[i] for i in worst], [names[i] for i in rest], rng)
+            suspicion, least = apply_table(names, self.table), -np.inf
+            rest = np.union1d(rest, clean[np.argsort(-suspicion[clean])[:HARD_WORDS]])
+        top = np.array([suspicion[b].max() for b in bags])
         cuts = np.quantile(top, np.linspace(0, 1, 400))
-        right = [((top >= c) & (y == 1)).sum() / (y == 1).sum() + ((top < c) & (y == 0)).sum() / (y == 0).sum() for c in cuts]
+        right = [(top[y == 1] >= c).mean() + (top[y == 0] < c).mean() for c in cuts]
         best = cuts[np.flatnonzero(np.isclose(right, max(right)))]
         self.middle = float((best[0] + best[-1]) / 2)
         self.steep = float(4 / max(np.median(top[y == 1]) - self.middle, 1e-3))
 
     def _fit(self, worst: list[str], rest: list[str], rng: np.random.Generator) -> None:
-        """Sets the table from words of toxic and of clean sentences."""
+        """Sets the table from the worst words of toxic sentences and words of clean ones.
+
+        Toxic words also count with a letter more, as people write them to get past filters.
+        """
+        worst = worst + [_with_a_letter_more(w, rng) for w in worst for _ in range(max(1, VARIANTS // len(worst))) if len(w) > 3]
         landmarks = [words[i] for words in (worst, rest) for i in rng.permutation(len(words))[: LANDMARKS // 2]]
         landmarks = list(dict.fromkeys(landmarks))
-        tables = [_own_table(w) for w in landmarks]
         words = worst + rest
-        kernel = apply_tables(words, tables)
-        among = apply_tables(landmarks, tables)
+        both = apply_tables(words + landmarks, map(_own_table, landmarks), len(landmarks))
+        kernel, among = both[: len(words)], both[len(words) :]
         values, directions = np.linalg.eigh((among + among.T) / 2)
         kept = values > 1e-6 * values.max()
         root = directions[:, kept] / np.sqrt(values[kept])
         weights = _separate(kernel @ root, np.arange(len(words)) < len(worst))
-        self.table = sum(np.float32(a) * t for a, t in zip(root @ weights[:-1], tables, strict=True))
+        self.table = sum(np.float32(a) * _own_table(w) for a, w in zip(root @ weights[:-1], landmarks, strict=True))
 
     def scorer(self):
         memo: dict[str, float] = {}
