@@ -7,7 +7,7 @@ directions. Every document is compared with all labelled vectors by exact
 cosines, in blocks, and the nearest ones vote with their similarity as weight.
 
 The labelled vectors are at most about ``2 * SAMPLE`` rows of ``DIMENSIONS``
-numbers, about 2 MB, and go to every task.
+numbers, about 1 MB, and go to every task.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from visitflow.llm.common import labelled_sample, score_texts
 from visitflow.llm.shingles import word_hashes
 
-SAMPLE, DIMENSIONS, NEIGHBOURS = 3_000, 64, 15
-_TRIGRAMS, _EXTRA = 4_096, 4
+SAMPLE, DIMENSIONS, NEIGHBOURS = 2_500, 64, 15
+_TRIGRAMS, _EXTRA = 2_048, 3
 
 
 def terms(text: str) -> np.ndarray:
@@ -27,12 +27,12 @@ def terms(text: str) -> np.ndarray:
     out = np.zeros(_TRIGRAMS + _EXTRA, np.float32)
     data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8).astype(np.uint32)
     if len(data) > 2:
-        codes = (data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(20)
+        codes = (data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(21)
         out[:_TRIGRAMS] = np.sqrt(np.bincount(codes, minlength=_TRIGRAMS) / len(codes))
     words = word_hashes(text)
     if len(words) > 1:
         repeated = (words[1:] == words[:-1]).mean()
-        out[_TRIGRAMS:] = np.sqrt([repeated, 1 - repeated, len(np.unique(words)) / len(words), 0.0])
+        out[_TRIGRAMS:] = np.sqrt([repeated, 1 - repeated, len(np.unique(words)) / len(words)])
     return out
 
 
@@ -44,11 +44,16 @@ class QualityModel:
         self.share = float(self.labels.mean()) if labels else 0.5
         if not labels:
             return
-        rows = np.stack([terms(t) for t in texts])
+        rows = np.empty((len(texts), _TRIGRAMS + _EXTRA), np.float32)
+        for row, text in zip(rows, texts, strict=True):
+            row[:] = terms(text)
         self.rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))).astype(np.float32) + 1
         rows *= self.rarity
-        values, directions = np.linalg.eigh((rows.T @ rows).astype(np.float64))
-        self.directions = directions[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
+        # Orthogonal iteration finds the leading singular directions without the full decomposition.
+        directions = np.random.default_rng(3).normal(size=(rows.shape[1], DIMENSIONS)).astype(np.float32)
+        for _ in range(8):
+            directions = np.linalg.qr(rows.T @ (rows @ directions))[0]
+        self.directions = directions
         self.vectors = self._unit(rows @ self.directions)
 
     @staticmethod
