@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from visitflow.llm.common import labelled_sample, score_texts
 
 SAMPLE, LANDMARKS, CLEAN_WORDS, HARD_WORDS, VARIANTS, ROUNDS = 2_500, 256, 8_000, 2_000, 2_000, 3
+#: How much worse it is to call the share of clean texts toxic than to miss that share of toxic ones.
+CLEAN_WEIGHT = 3
 DECAY, REACH, ALPHABET = 0.6, 5, 64
 _SPELLED = re.compile(r"(?<!\w)\w(?:[\W_]\w){2,}(?!\w)")
 _CUT = re.compile(r"[.!?\n]+")
@@ -116,24 +118,32 @@ class ToxicityModel:
         numbers: dict[str, int] = {}
         bags = [np.array(sorted({numbers.setdefault(w, len(numbers)) for part in _CUT.split(t) for w in words_of(part)} or {numbers.setdefault("-", len(numbers))})) for t in texts]
         names, y = list(numbers), np.array(labels)
-        in_toxic, in_clean = (np.bincount(np.concatenate([b for b, z in zip(bags, y, strict=True) if z == want]), minlength=len(names)) for want in (1, 0))
-        clean = np.flatnonzero(in_clean)
+        # One text in four only helps to choose the limit between clean and toxic.
+        aside = np.arange(len(y)) % 4 == 3
+        toxic, clean = ([b for b, z in zip(bags, np.where(aside, -1, y), strict=True) if z == want] or [np.array([0])] for want in (1, 0))
+        in_toxic, in_clean = (np.bincount(np.concatenate(x), minlength=len(names)) for x in (toxic, clean))
+        known = np.flatnonzero(in_clean)
         # At first, a word is suspicious if many toxic texts have it and no clean one.
         suspicion, least = np.where(in_clean == 0, in_toxic, 0).astype(float), 3.0
         rng = np.random.default_rng(5)
-        rest = rng.permutation(clean)[:CLEAN_WORDS]
+        rest = rng.permutation(known)[:CLEAN_WORDS]
         for _ in range(ROUNDS):
-            worst = np.unique([b[suspicion[b].argmax()] for b, z in zip(bags, y, strict=True) if z])
+            worst = np.unique([b[suspicion[b].argmax()] for b in toxic])
             worst = worst[suspicion[worst] >= least] if (suspicion[worst] >= least).any() else worst
             self._fit([names[i] for i in worst], [names[i] for i in rest], rng)
-            suspicion, least = apply_table(names, self.table), -np.inf
-            rest = np.union1d(rest, clean[np.argsort(-suspicion[clean])[:HARD_WORDS]])
+            suspicion = apply_table(names, self.table)
+            # From now on, it has to look worse than nearly all words of clean texts.
+            least = np.quantile(suspicion[known], 0.9995) if len(known) else -np.inf
+            rest = np.union1d(rest, known[np.argsort(-suspicion[known])[:HARD_WORDS]])
         top = np.array([suspicion[b].max() for b in bags])
-        cuts = np.quantile(top, np.linspace(0, 1, 400))
-        right = [(top[y == 1] >= c).mean() + (top[y == 0] < c).mean() for c in cuts]
-        best = cuts[np.flatnonzero(np.isclose(right, max(right)))]
-        self.middle = float((best[0] + best[-1]) / 2)
-        self.steep = float(4 / max(np.median(top[y == 1]) - self.middle, 1e-3))
+        judged = aside if len(set(y[aside])) == 2 else ~aside
+        bad, good = np.sort(top[judged & (y == 1)]), np.sort(top[judged & (y == 0)])
+        cuts = np.unique(np.concatenate([bad, good, [good[-1] + 1e-3]]))
+        wrong = np.searchsorted(bad, cuts) / len(bad) + CLEAN_WEIGHT * (1 - np.searchsorted(good, cuts) / len(good))
+        best = np.flatnonzero(wrong <= wrong.min() + 1e-12)[-1]
+        below = good[good < cuts[best]]
+        self.middle = float((cuts[best] + (below[-1] if len(below) else cuts[best])) / 2)
+        self.steep = float(4 / max(np.median(bad) - self.middle, 1e-3))
 
     def _fit(self, worst: list[str], rest: list[str], rng: np.random.Generator) -> None:
         """Sets the table from the worst words of toxic sentences and words of clean ones.
