@@ -45,3 +45,18 @@ def test_user_load_quarantines_shared_and_null_ids(spark, scratch):
     assert result.quarantined == 3
     with pytest.raises(SchemaMismatch):
         load_user_info(users.withColumn("age", F.col("age").cast("string")), f"{scratch}/u", f"{scratch}/q")
+
+
+def test_action_log_days_are_replaced_one_by_one(spark, scratch):
+    base = action_rows()[0]
+    # Made-up rows: two different invalid dates, and a day whose rows lose their session.
+    of = lambda day, session: actions_df(spark, [(day, base[1], session, *base[3:])])
+    load = lambda raw: load_action_log(raw, f"{scratch}/t", f"{scratch}/q")
+    first = load(of("2024-02-30", "a"))
+    assert (first.table.count(), first.quarantined) == (1, 0)
+    assert load(of("2024-02-31", "b")).table.count() == 2
+    assert load(of("2024-01-05", "c")).table.count() == 3
+    emptied = load(of("2024-01-05", None))
+    assert sorted(r["session_id"] for r in emptied.table.collect()) == ["a", "b"]
+    assert emptied.quarantined == 1
+    assert load(of("2024-01-05", "c")).quarantined == 0

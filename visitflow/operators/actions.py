@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from visitflow.functions.parsing import (
 from visitflow.sources.schemas import ACTION_COLUMNS, LIST_COLUMNS
 
 
-def normalize_actions(raw: DataFrame) -> DataFrame:
+def normalize_actions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the raw log, one output row per input row (copies kept).
 
     ``date`` and ``action_time`` become a date and a ``timestamp_ntz`` (NULL
     when invalid), an empty search keyword becomes NULL, and each comma list
-    becomes an id array with invalid tokens dropped.
+    becomes an id array with invalid tokens dropped. Columns to ``keep`` stay as
+    they are.
     """
     cols = {
         "date": parse_date("date"),
@@ -30,7 +32,7 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     }
     cols.update({c: parse_id_list(c) for c in LIST_COLUMNS})
     return raw.select(
-        *[cols[c].alias(c) if c in cols else F.col(c) for c in ACTION_COLUMNS]
+        *[cols[c].alias(c) if c in cols else F.col(c) for c in ACTION_COLUMNS], *keep
     )
 
 

@@ -8,6 +8,8 @@ sketches are merged after the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from visitflow.operators.sampling import with_start_hour
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
-# Counters kept by the frequent-items sketch; the count error is at most
+# Counters that the frequent-items sketch keeps at least; the count error is at most
 # about 3.5 / FREQUENT_ITEMS_TRACKED of all rows.
 FREQUENT_ITEMS_TRACKED = 10_000
 
@@ -62,24 +64,27 @@ def approx_distinct_sessions_per_day(actions: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitter_categories(
-    actions: DataFrame, share: float = 0.01, max_items: int = 1000
+    actions: DataFrame, share: float = 0.01
 ) -> DataFrame:
     """Categories with at least ``share`` of all clicks, from one sketch pass.
 
-    A frequent-items sketch per partition is merged into one; it tracks
-    ``FREQUENT_ITEMS_TRACKED`` counters, so each estimate is within about
-    0.00035 of all clicks. Items are reported when their estimate reaches
-    ``share - 0.0005`` of all clicks, which keeps every true heavy hitter and
-    nothing below ``share - 0.001``. At most ``1 / share`` categories can
-    qualify, far fewer than the ``max_items`` returned by the sketch.
+    A frequent-items sketch per partition is merged into one. It tracks at
+    least ``100 / share`` counters, so an estimate is off by less than a
+    twentieth of ``share``, and items are reported from there on: no true heavy
+    hitter is missed. The sketch returns as many items as can qualify.
+    ``share`` is at least 0.0001, as a sketch has at most a million counters.
     """
+    if not 0.0001 <= share <= 1:
+        raise ValueError("share must be between 0.0001 and 1")
+    tracked = max(FREQUENT_ITEMS_TRACKED, math.ceil(100 / share))
+    most = math.ceil(1.2 / share)
     clicks = actions.where(
         F.col("session_id").isNotNull() & F.col("click_category_id").isNotNull()
     )
     sketch = clicks.agg(
         F.count("*").alias("n"),
         F.expr(
-            f"approx_top_k(click_category_id, {int(max_items)}, {FREQUENT_ITEMS_TRACKED})"
+            f"approx_top_k(click_category_id, {most}, {tracked})"
         ).alias("top"),
     )
     items = sketch.select("n", F.explode("top").alias("t"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.parsing import valid_id_token
-from visitflow.operators.tasks import decode_task_params
+from visitflow.operators.tasks import decode_task_params, json_object
 
 
 def page_transitions(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +35,7 @@ def page_transitions(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "session_id",
         "page_id",
         "action_time",
-        F.date_trunc("minute", "action_time").alias("_slice"),
+        F.struct(F.to_date("action_time"), F.hour("action_time"), F.minute("action_time")).alias("_slice"),
     )
     order = [F.col("action_time"), F.col("page_id")]
     in_slice = Window.partitionBy(*keys, "session_id", "_slice").orderBy(*order)
@@ -68,12 +68,13 @@ def page_flow_conversion(plan_actions: DataFrame, tasks: DataFrame) -> DataFrame
     from_page, to_page, from_views, transitions, conversion_rate (rounded half
     up to two decimals, exactly).
     """
-    flows = tasks.where(F.col("task_type") == F.lit("page")).select(
+    usable = page_tasks(tasks).where(F.col("error").isNull()).select("task_id")
+    flows = tasks.join(usable, "task_id", "left_semi").select(
         F.col("task_id").alias("taskid"),
         F.get(
             F.from_json(
                 F.try_element_at(
-                    F.from_json("task_param", "map<string,string>"), F.lit("targetPageFlow")
+                    json_object(F.col("task_param")), F.lit("targetPageFlow")
                 ),
                 "array<string>",
             ),
@@ -97,7 +98,7 @@ def page_flow_conversion(plan_actions: DataFrame, tasks: DataFrame) -> DataFrame
     )
     open_tasks = flows.where(F.col("flow").isNull() | (F.size("flow") < 2)).select("taskid")
 
-    page_actions = plan_actions.join(F.broadcast(flows.select("taskid")), "taskid", "left_semi")
+    page_actions = plan_actions.join(flows.select("taskid"), "taskid", "left_semi")
     transitions = page_transitions(page_actions, ["taskid"]).groupBy(
         "taskid", "from_page", "to_page"
     ).agg(F.count("*").alias("transitions"))
@@ -106,7 +107,7 @@ def page_flow_conversion(plan_actions: DataFrame, tasks: DataFrame) -> DataFrame
     ).agg(F.count("*").alias("from_views"))
 
     named = steps_named.join(transitions, ["taskid", "from_page", "to_page"], "left")
-    observed = transitions.join(F.broadcast(open_tasks), "taskid", "left_semi").withColumn(
+    observed = transitions.join(open_tasks, "taskid", "left_semi").withColumn(
         "step", F.lit(None).cast("int")
     )
     steps = named.unionByName(observed.select(*named.columns))

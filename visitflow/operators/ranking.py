@@ -1,11 +1,8 @@
 """Positions in a total order over a whole table.
 
-A position needs every row ahead of it, which a window without partition keys
-gets by moving all rows into one task. That is only done after checking that
-the table is small (``SINGLE_TASK_LIMIT`` rows). Beyond that, rows are range
-partitioned on the order, numbered within each range, and shifted by the
-sizes of the ranges before them; only the per-range sizes (one number per
-range) reach the driver.
+Rows are range partitioned on the order, numbered within each range, and
+shifted by the sizes of the ranges before them; only the per-range sizes (one
+number per range) reach the driver.
 """
 
 from __future__ import annotations
@@ -17,26 +14,20 @@ from pyspark.sql import functions as F
 
 from visitflow.plans.storage import reuse
 
-# Largest table ranked in a single task.
-SINGLE_TASK_LIMIT = 1_000_000
-
 
 def global_row_number(
     df: DataFrame,
     order: Sequence[Column],
     name: str,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
     ranges: int | None = None,
 ) -> DataFrame:
     """``df`` with ``name`` = 1..N, the row's position in ``order`` (a total order).
 
-    ``df`` is materialized once first, so checking its size does not compute
-    it a second time.
+    ``df`` is materialized once first, so choosing the ranges does not
+    compute it a second time.
     """
     order = list(order)
     df = reuse(df)
-    if df.limit(single_task_limit + 1).count() <= single_task_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     spark = df.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # An explicit partition count is kept by adaptive execution, so the
@@ -51,6 +42,8 @@ def global_row_number(
     for index, size in sizes:
         offsets += [F.lit(index), F.lit(before)]
         before += size
+    if not offsets:
+        return df.withColumn(name, F.lit(0))
     offset = F.create_map(*offsets)[F.col("_range")]
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, (offset + local).cast("int")).drop("_range")

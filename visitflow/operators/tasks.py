@@ -44,7 +44,18 @@ BAD_JSON = "bad_json"  # not parseable, or not a JSON object
 BAD_DATE = "bad_date"  # a set date is not a valid yyyy-MM-dd day
 BAD_AGE = "bad_age"  # a set age is not an integer
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+
+
+def json_object(text: Column) -> Column:
+    """The members of one strict JSON object; NULL for anything else.
+
+    Read as the only element of an array, so that text after the object, which
+    the parser would pass over, makes it invalid.
+    """
+    options = {"allowSingleQuotes": "false"}
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", options)
+    return F.when(F.size(members) == 1, F.get(members, 0))
 
 
 def _first(params: Column, key: str) -> Column:
@@ -76,7 +87,7 @@ def decode_task_params(tasks: DataFrame) -> DataFrame:
     parsed = tasks.select(
         "task_id",
         F.col("task_param").isNull().alias("_missing"),
-        F.from_json(F.col("task_param"), "map<string,string>").alias("_params"),
+        json_object(F.col("task_param")).alias("_params"),
     )
     raw = parsed.select(
         "task_id",

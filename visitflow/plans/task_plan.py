@@ -1,24 +1,19 @@
 """One or many analysis requests, planned together over shared scans of the log.
 
 The typed action log is first reduced to partial roll-ups per (session,
-delivery day) and per (session, day, category). These partials, not the raw
-rows, are joined to the task table by date range, which tags each with every
-task whose range holds its day; merging the tagged partials per (task,
-session) gives exactly the sessions and category counts that each task's
-clipped range would give. All later steps key by ``taskid``: the audience and
-keyword filters (parameters are columns of the joined task row), statistics,
-sampling and top-k. One request is a task table of one row, so a single
-request and a batch share one code path, and a batch scans the log no more
-often than a single request does.
+delivery day). Each partial goes to every distinct date range that holds its
+day, however many requests share the range, and is merged per (range, session):
+exactly the sessions that the clipped range gives. Requests then pick their
+sessions from their range by their filters, and category counts are joined only
+for sessions that were picked. One request is a task table of one row, so a
+single request and a batch share one code path, and a batch scans the log no
+more often than a single request does.
 
 Scale notes:
 
-* The task table is brought to the driver once, checked against
-  ``MAX_TASKS_PER_PLAN`` and broadcast; larger batches are split by the caller.
-* The union of all task date ranges is pushed to the Parquet scan as text
-  bounds on the stored ``date`` column.
-* Tagging multiplies only day partials by the number of overlapping tasks,
-  never raw rows; a crawler session becomes one partial per day.
+* Only the distinct date ranges of the tasks reach the driver. Their union is
+  pushed to the Parquet scan as text bounds on the stored ``date`` column.
+* A crawler session becomes one partial per map task and day.
 * Raw rows are joined back only for results that list actions. For the
   sampled and top sessions the id set is bounded by
   ``tasks * (sample_size + top_n * sessions_per_category)`` and broadcast.
@@ -27,6 +22,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -61,9 +57,6 @@ from visitflow.plans.formats import (
     format_top_sessions,
 )
 
-# Upper bound on the number of tasks broadcast into one plan.
-MAX_TASKS_PER_PLAN = 1000
-
 TASK_KEY = ["taskid"]
 
 
@@ -97,9 +90,8 @@ class TaskPlan:
     """Lazy results of a set of usable tasks over one action log and user table.
 
     ``tasks`` holds decoded, usable tasks with a ``taskid`` column (see
-    ``usable_task_table``); at most ``MAX_TASKS_PER_PLAN`` of them are brought
-    to the driver, checked and planned again as JVM-side constants. Every
-    result is keyed by ``taskid``.
+    ``usable_task_table``), materialized if decoding them again is costly.
+    Every result is keyed by ``taskid``.
     """
 
     def __init__(
@@ -112,18 +104,14 @@ class TaskPlan:
         top_n: int = 10,
         sessions_per_category: int = 10,
     ):
-        rows = tasks.limit(MAX_TASKS_PER_PLAN + 1).collect()
-        if len(rows) > MAX_TASKS_PER_PLAN:
-            raise ValueError(
-                f"more than {MAX_TASKS_PER_PLAN} tasks to plan together;"
-                " split them into batches"
-            )
-        spark = raw_actions.sparkSession
-        self.n_tasks = len(rows)
-        self.bounds = task_bounds(rows)
-        # The checked, decoded task rows are planned as constants, so the
-        # large plans never carry the JSON decoding.
-        tasks = literal_table(spark, rows, tasks.schema)
+        ranges = tasks.select("start_date", "end_date").distinct().collect()
+        self.bounds = task_bounds(ranges)
+        text = [{"span": i, "first": str(r["start_date"] or ""), "last": str(r["end_date"] or "")} for i, r in enumerate(ranges)]
+        spans = F.from_json(F.lit(json.dumps(text)), "array<struct<span:int,first:string,last:string>>")
+        self.spans = F.transform(
+            spans,
+            lambda s: F.struct(s["span"].alias("span"), s["first"].try_cast("date").alias("first"), s["last"].try_cast("date").alias("last")),
+        )
         self.raw_actions = raw_actions
         self.users = users
         self.tasks = tasks
@@ -148,10 +136,14 @@ class TaskPlan:
             F.col("end_date").alias("_t_end"),
         )
 
-    def _tag(self, partials: DataFrame) -> DataFrame:
-        """Partials keyed by delivery day, tagged with every task whose range holds it."""
-        tagged = partials.join(F.broadcast(self.ranges), _in_task_range(F.col("date")))
-        return tagged.drop("_t_start", "_t_end")
+    def _in_spans(self, partials: DataFrame) -> DataFrame:
+        """Partials keyed by delivery day, once for every distinct date range that holds it."""
+        day = F.col("date")
+        holds = F.filter(
+            self.spans,
+            lambda s: (s["first"].isNull() | (day >= s["first"])) & (s["last"].isNull() | (day <= s["last"])),
+        )
+        return partials.withColumn("_span", F.explode(F.transform(holds, lambda s: s["span"])))
 
     def actions_of(self, ids: DataFrame, bounded: bool = False) -> DataFrame:
         """The in-range actions of the given (taskid, session_id) pairs, copies kept.
@@ -161,7 +153,7 @@ class TaskPlan:
         splits a skewed session's partition.
         """
         keyed = ids.select("taskid", F.col("session_id").alias("_sid")).join(
-            F.broadcast(self.ranges), "taskid"
+            self.ranges, "taskid"
         )
         if bounded:
             keyed = F.broadcast(keyed)
@@ -171,23 +163,27 @@ class TaskPlan:
     @cached_property
     def sessions(self) -> DataFrame:
         """Sessions each task selects: clipped to its range, enriched, filtered."""
-        rolled = merge_session_partials(self._tag(session_day_partials(self.actions)), TASK_KEY)
+        rolled = merge_session_partials(self._in_spans(session_day_partials(self.actions)), ["_span"])
         enriched = enrich_sessions(rolled, self.users)
+        own = F.filter(
+            self.spans,
+            lambda s: s["first"].eqNullSafe(F.col("start_date")) & s["last"].eqNullSafe(F.col("end_date")),
+        )
         params = self.tasks.select(
-            "taskid", *[F.col(c).alias(f"_p_{c}") for c in DECODED_COLUMNS]
+            "taskid", own[0]["span"].alias("_span"), *[F.col(c).alias(f"_p_{c}") for c in DECODED_COLUMNS]
         )
-        filtered = enriched.join(F.broadcast(params), "taskid").where(task_condition("_p_"))
+        filtered = enriched.join(params, "_span").where(task_condition("_p_"))
         return filtered.select("taskid", *ENRICHED_COLUMNS)
 
     @cached_property
     def session_categories(self) -> DataFrame:
         """Clicks, orders and payments per (task, selected session, category)."""
         per_day = session_category_counts(self.actions, ["date"])
-        per_task = self._tag(per_day).groupBy("taskid", "session_id", "category_id").agg(
+        selected = self.sessions.select("taskid", F.col("session_id").alias("_sid")).join(self.ranges, "taskid")
+        in_task = (F.col("session_id") == F.col("_sid")) & _in_task_range(F.col("date"))
+        return per_day.join(selected, in_task).groupBy("taskid", "session_id", "category_id").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
         )
-        selected = self.sessions.select("taskid", "session_id")
-        return per_task.join(selected, ["taskid", "session_id"], "left_semi")
 
     # -- results ----------------------------------------------------------------
 

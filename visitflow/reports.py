@@ -22,7 +22,7 @@ from visitflow.operators.actions import actions_in_date_range as _in_range
 from visitflow.operators.actions import normalize_actions as _normalize
 from visitflow.operators.tasks import decode_task_params as _decode
 from visitflow.plans import jobs
-from visitflow.plans.storage import scratch_folder
+from visitflow.plans.storage import reuse, scratch_folder
 from visitflow.plans.task_plan import TaskPlan, plan_task
 from visitflow.sources import read_actions as _read_actions
 from visitflow.sources import read_tasks, read_users
@@ -391,7 +391,7 @@ def page_flow_conversion(spark: SparkSession, folder: str) -> DataFrame:
     usable = page.where(F.col("error").isNull()).select(
         F.col("task_id").alias("taskid"), *[c for c in page.columns if c not in ("task_id", "error")]
     )
-    plan = TaskPlan(actions(spark, folder), users(spark, folder), usable)
+    plan = TaskPlan(actions(spark, folder), users(spark, folder), reuse(usable))
     return pageflow.page_flow_conversion(plan.session_actions, raw_tasks)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitflow.operators.actions import normalize_actions
 from visitflow.sources.schemas import (
@@ -35,34 +36,37 @@ def load_action_log(raw: DataFrame, target: str, quarantine_target: str) -> Load
     The declared raw schema is checked first. Rows without a session id go
     unchanged to ``quarantine_target`` with reason ``no_session``; every other
     row is typed as ``normalize_actions`` does (bad times become NULL, bad list
-    tokens are dropped) and written under ``target/date=<day>``, a NULL date in
-    its own partition. Rerunning a day replaces that day's partitions only.
+    tokens are dropped). Both tables are partitioned by the stored text of the
+    date, ``day``, so different invalid dates stay apart. A rerun replaces
+    every day that the input holds, in both tables, and no other: each day also
+    gets a row of NULLs, which readers skip, and so is written even if it has
+    no other row now.
     """
     raw = check_schema(raw, ACTION_SCHEMA, "action log")
     spark = raw.sparkSession
     bad = raw.where(F.col("session_id").isNull()).select(
         *ACTION_COLUMNS, F.lit("no_session").alias("reason")
     )
-    typed = normalize_actions(raw.where(F.col("session_id").isNotNull()))
-    (
-        typed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(target)
-    )
-    (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(quarantine_target)
-    )
-    table = read_action_table(spark, target)
-    quarantine = spark.read.parquet(quarantine_target)
+    good = raw.where(F.col("session_id").isNotNull()).withColumn("day", F.col("date"))
+    days = raw.select(F.col("date").alias("day")).distinct()
+    typed = normalize_actions(good, keep=["day"])
+    tables = []
+    for rows, folder, present in ((typed, target, "session_id"), (bad.withColumn("day", F.col("date")), quarantine_target, "reason")):
+        (
+            rows.unionByName(days, allowMissingColumns=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(folder)
+        )
+        schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
+        tables.append(spark.read.schema(schema).parquet(folder).where(F.col(present).isNotNull()).drop("day"))
+    table, quarantine = tables
     return LoadResult(table, quarantine, quarantine.count())
 
 
 def read_action_table(spark: SparkSession, target: str) -> DataFrame:
-    """The typed, day-partitioned action table written by the loaders."""
+    """The typed, day-partitioned action table that the streaming ingest writes."""
     return (
         spark.read.schema(NORMALIZED_ACTION_SCHEMA)
         .parquet(target)
