@@ -27,6 +27,8 @@ from visitflow.llm.shingles import mix
 from visitflow.llm.tokens import text_encoder
 
 ROUNDS = 6
+#: Texts, and characters of each, that the compression of sequences on their way is tuned on.
+_TUNE_TEXTS, _TUNE_CHARS = 400, 8_000
 _INDEX = "slot long, shard int, position int, n_tokens int, doc_ids array<long>, tokens_crc32 long"
 
 
@@ -46,9 +48,20 @@ def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], make_encoder: Callable, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _shared_patterns(documents: DataFrame, encode: Callable, length: int) -> zstandard.ZstdCompressionDict | None:
+    """What sequences have in common, so that each one compresses well alone; None for a few texts."""
+    texts = documents.where("text <> ''").select(F.substring("text", 1, _TUNE_CHARS).alias("text")).limit(_TUNE_TEXTS).collect()
+    samples = [encode(r["text"])[:length].astype("<u2").tobytes() for r in texts]
+    return zstandard.train_dictionary(65_536, samples) if sum(map(len, samples)) > 400_000 else None
+
+
+def _codec(patterns: bytes | None) -> dict:
+    return {"dict_data": zstandard.ZstdCompressionDict(patterns)} if patterns else {}
+
+
+def _cut(batches: Iterator[pa.RecordBatch], make_encoder: Callable, patterns: bytes | None, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Sequences of this task's texts, one after the other; only the last may be shorter."""
-    encode, task, number, pack = make_encoder(), TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(level=1).compress
+    encode, task, number, pack = make_encoder(), TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(level=3, **_codec(patterns)).compress
     rest, owners = np.empty(0, "<u2"), []
 
     def rows(last: bool):
@@ -90,10 +103,10 @@ def _slotted(batches: Iterator[pa.RecordBatch], count: int, key: int) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(slots), *(batch.column(n) for n in ("n_tokens", "doc_ids", "tokens"))], names=["slot", "n_tokens", "doc_ids", "tokens"])
 
 
-def _written(batches: Iterator[pa.RecordBatch], folder: str, length: int, per_shard: int, pad_id: int) -> Iterator[pa.RecordBatch]:
+def _written(batches: Iterator[pa.RecordBatch], patterns: bytes | None, folder: str, length: int, per_shard: int, pad_id: int) -> Iterator[pa.RecordBatch]:
     """Writes one shard. It gets its name when it is complete, so a task that runs again does no harm."""
     store, root = fs.FileSystem.from_uri(folder)
-    unpack, out, shard, partial = zstandard.ZstdDecompressor().decompress, None, 0, ""
+    unpack, out, shard, partial = zstandard.ZstdDecompressor(**_codec(patterns)).decompress, None, 0, ""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -125,7 +138,9 @@ def write_training_order(documents: DataFrame, folder: str, tokenizer_file: str,
     """
     encoder = text_encoder(tokenizer_file)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    cut = stage(rows.mapInArrow(lambda b: _cut(b, encoder, length, end_id), "task int, number long, n_tokens int, doc_ids array<long>, tokens binary"), "sequences")
+    shared = _shared_patterns(rows, encoder(), length)
+    patterns = shared.as_bytes() if shared else None
+    cut = stage(rows.mapInArrow(lambda b: _cut(b, encoder, patterns, length, end_id), "task int, number long, n_tokens int, doc_ids array<long>, tokens binary"), "sequences")
     before, total = [], 0
     for r in cut.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").collect():
         before.append((r["task"], total))
@@ -137,7 +152,7 @@ def write_training_order(documents: DataFrame, folder: str, tokenizer_file: str,
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     ranged = slotted.repartitionById(max(1, -(-total // per_shard)), F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
-    return stage(ranged.mapInArrow(lambda b: _written(b, folder, length, per_shard, end_id), _INDEX), "training-order")
+    return stage(ranged.mapInArrow(lambda b: _written(b, patterns, folder, length, per_shard, end_id), _INDEX), "training-order")
 
 
 def read_sequences(folder: str, slot: int, count: int, length: int = 1024, per_shard: int = 8192) -> Iterator[np.ndarray]:
