@@ -42,3 +42,19 @@ def test_every_heavy_category_is_found(spark):
     clicks = spark.range(20_000).select(F.lit("s").alias("session_id"), (F.col("id") % 2000).alias("click_category_id"))
     found = approx_heavy_hitter_categories(clicks, share=0.0005)
     assert found.count() == 2000 and found.agg(F.min("click_count")).first()[0] == 10
+
+
+def test_quarantine_holds_each_unusable_task_once(spark, scratch):
+    folder = table_folder("odd")
+    decoded = reports.decode_task_params(spark, folder).where("error is not null").select("task_id", "error")
+    for _ in range(2):
+        found = reports.task_quarantine(spark, folder, scratch)
+        assert sorted(found.collect()) == sorted(decoded.collect())
+
+
+def test_page_flow_reports_only_usable_requests(spark):
+    folder = table_folder("sf0.001")
+    found = reports.page_flow_conversion(spark, folder)
+    assert found.where("step is not null").select("taskid").distinct().count() > 5
+    bad = spark.read.parquet(f"{folder}/page_flow_task.parquet").transform(decode_task_params).where("error is not null")
+    assert found.join(bad, found.taskid == bad.task_id).count() == 0

@@ -379,6 +379,12 @@ def run_all_tasks(spark: SparkSession, folder: str, target: str | None = None) -
     return jobs.run_all_tasks(actions(spark, folder), users(spark, folder), tasks(spark, folder), root)
 
 
+def task_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The requests that a run of all tasks sets aside, each with its error."""
+    root = target or scratch_folder(spark, "results")
+    return jobs.write_task_quarantine(decode_task_params(spark, folder), root)
+
+
 def multi_task_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.multi_task_top_categories(
         actions(spark, folder), users(spark, folder), tasks(spark, folder)
@@ -386,7 +392,9 @@ def multi_task_top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_flow_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    raw_tasks = tasks(spark, folder)
+    """Conversion along the flows of all page requests, from both request tables."""
+    flows = read_tasks(spark, _path(folder, "page_flow_task"))
+    raw_tasks = tasks(spark, folder).unionByName(flows)
     page = pageflow.page_tasks(raw_tasks)
     usable = page.where(F.col("error").isNull()).select(
         F.col("task_id").alias("taskid"), *[c for c in page.columns if c not in ("task_id", "error")]
