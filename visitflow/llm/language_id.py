@@ -10,8 +10,10 @@ over a sample of about ``SAMPLE_CHARS`` characters a language.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,48 +27,64 @@ _CERTAIN = 30
 
 
 class LanguageModel:
-    """Log frequencies for each language of words and of character n-grams."""
+    """Log frequencies for each language of words and of character n-grams.
+
+    They are the rows of one table; ``words`` and ``grams`` say which row is whose.
+    Row 0 favours no language.
+    """
 
     def __init__(self, languages: list[str], words: dict[str, dict[str, int]], grams: dict[str, dict[str, int]]):
         self.languages = languages
-        self.words = self._logs(words)
-        self.grams = {}
+        self.words = {x: i for i, x in enumerate(words, 1)}
+        parts, self.grams = [np.zeros((1, len(languages))), self._logs(words)], {}
         for n in range(1, LONGEST + 1):
-            self.grams |= self._logs({g: c for g, c in grams.items() if len(g) == n})
+            own = {g: c for g, c in grams.items() if len(g) == n}
+            self.grams |= {g: i for i, g in enumerate(own, 1 + len(self.words) + len(self.grams))}
+            parts.append(self._logs(own))
+        self.table = np.concatenate(parts)
 
-    def _logs(self, counts: dict[str, dict[str, int]]) -> dict[str, tuple[float, ...]]:
+    def _logs(self, counts: dict[str, dict[str, int]]) -> np.ndarray:
         if not counts:
-            return {}
+            return np.zeros((0, len(self.languages)))
         table = np.array([[c.get(x, 0) for x in self.languages] for c in counts.values()], float) + 0.5
         logs = np.log(table / table.sum(0))
-        logs -= np.log(np.exp(logs).sum(1, keepdims=True))  # how likely each language is, given the word
-        return dict(zip(counts, map(tuple, logs.tolist()), strict=True))
+        return logs - np.log(np.exp(logs).sum(1, keepdims=True))  # how likely each language is, given the word
 
-    def score_word(self, word: str) -> tuple[float, ...]:
+    def rows_of(self, word: str) -> list[int]:
+        """The table's rows that decide on a word: its own, or those of its longest known n-grams."""
         if word in self.words:
-            return self.words[word]
+            return [self.words[word]]
         marked = f" {word} "
         for n in range(LONGEST, 0, -1):
-            found = [self.grams[g] for i in range(len(marked) - n + 1) if (g := marked[i : i + n]) in self.grams]
+            found = list(filter(None, map(self.grams.get, [marked[i : i + n] for i in range(len(marked) - n + 1)])))
             if found:
-                return tuple(sum(x) / len(found) for x in zip(*found, strict=True))
-        return (0.0,) * len(self.languages)
+                return found
+        return [0]
 
     def scorer(self):
-        memo = Memo(self.score_word)
+        memo = Memo(self.rows_of)
+
+        def score_words(words: list[str]) -> np.ndarray:
+            rows = [memo[w] for w in words]
+            sizes = np.array([len(r) for r in rows])
+            sums = np.add.reduceat(self.table[np.fromiter(chain.from_iterable(rows), int)], np.cumsum(sizes) - sizes, axis=0)
+            return sums / sizes[:, None]
 
         def score(texts: list[str]) -> list[list]:
-            found, certain = [], []
-            for text in texts:
-                words = _WORD.findall(text.lower())
-                if not words or not self.languages:
-                    found.append("und")
-                    certain.append(0.0)
-                    continue
-                total = np.array([memo[w] for w in words]).sum(0) * min(1.0, _CERTAIN / len(words))
-                likely = np.exp(total - total.max())
-                found.append(self.languages[int(total.argmax())])
-                certain.append(float(likely.max() / likely.sum()))
+            words = [_WORD.findall(t.lower()) for t in texts]
+            sizes = np.array([len(w) for w in words])
+            found, certain = ["und"] * len(texts), [0.0] * len(texts)
+            some = np.flatnonzero(sizes)
+            if not len(some) or not self.languages:
+                return [found, certain]
+            # Every word of the batch is scored once, then summed by text.
+            coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+            values = score_words(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+            totals = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[some], axis=0)
+            totals *= np.minimum(1.0, _CERTAIN / sizes[some])[:, None]
+            likely = np.exp(totals - totals.max(1, keepdims=True))
+            for i, best, share in zip(some, totals.argmax(1), likely.max(1) / likely.sum(1), strict=True):
+                found[i], certain[i] = self.languages[best], float(share)
             return [found, certain]
 
         return score
