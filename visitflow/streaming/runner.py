@@ -8,8 +8,8 @@ Two sink patterns give exactly-once results across restarts:
 * Unbounded key spaces (sessions, distinct rows) run in ``update`` mode: each
   micro-batch writes only the keys it changed to ``<changes>/batch=<id>``,
   replacing that folder, so a replayed batch overwrites itself. The current
-  value of a key is its row from the highest batch id; periodic snapshots
-  keep readers from scanning every version ever written.
+  value of a key is its row from the highest batch id. What a batch writes
+  depends on what it changed, never on how much came before it.
 
 State lives in the query's checkpoint; a restart resumes from it.
 """
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -60,71 +59,21 @@ def overwrite_each_batch(
     return write
 
 
-# Micro-batches between two snapshots of the current versions.
-COMPACT_EVERY = 20
-
-
-def _snapshots(changes: str) -> str:
-    return f"{changes.rstrip('/')}-snapshots"
-
-
-def versioned_changes(
-    changes: str,
-    keys: Sequence[str] | None = None,
-    columns: Sequence[str] | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink writing changed keys to ``<changes>/batch=<id>``.
-
-    With ``keys`` and ``columns``, every ``compact_every`` batches it also
-    writes the current version of every key as a snapshot, so readers need
-    only the newest snapshot and the change folders after it.
-    """
+def versioned_changes(changes: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink writing changed keys to ``<changes>/batch=<id>``."""
     root = changes.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-        if keys is not None and (batch_id + 1) % compact_every == 0:
-            current = latest_versions(batch.sparkSession, root, keys, columns, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{_snapshots(root)}/upto={batch_id}")
 
     return write
 
 
-def _newest_snapshot(spark: SparkSession, changes: str, upto: int | None):
-    try:
-        snaps = spark.read.parquet(_snapshots(changes))
-    except AnalysisException:
-        return None, None
-    if upto is not None:
-        snaps = snaps.where(F.col("upto") <= F.lit(upto))
-    newest = snaps.agg(F.max("upto")).first()[0]
-    if newest is None:
-        return None, None
-    return newest, snaps.where(F.col("upto") == F.lit(newest)).drop("upto")
-
-
 def latest_versions(
-    spark: SparkSession,
-    changes: str,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    upto: int | None = None,
+    spark: SparkSession, changes: str, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """The current row of every key: its version from the highest batch id.
-
-    Starts from the newest snapshot (if any) and reads only later change
-    folders; ``upto`` limits both to batches up to that id.
-    """
-    log = spark.read.parquet(changes)
-    if upto is not None:
-        log = log.where(F.col("batch") <= F.lit(upto))
-    newest, snapshot = _newest_snapshot(spark, changes, upto)
-    if snapshot is not None:
-        log = log.where(F.col("batch") > F.lit(newest)).select(*columns, "batch").unionByName(
-            snapshot.select(*columns).withColumn("batch", F.lit(newest).cast(log.schema["batch"].dataType))
-        )
-    latest = log.groupBy(*keys).agg(
+    """The current row of every key: its version from the highest batch id."""
+    latest = spark.read.parquet(changes).groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in columns if c not in keys]), F.col("batch")).alias("_v")
     )
     return latest.select(*keys, "_v.*").select(*columns)
