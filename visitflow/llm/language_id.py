@@ -96,8 +96,13 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1))).alias("item"))
     words = stage(words.groupBy("lang", "item").agg(F.count("*").alias("n")), "words")
     marked = F.concat(F.lit(" "), "item", F.lit(" "))
-    cut = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1))), lambda i, n=n: F.substring(marked, i, F.lit(n))) for n in range(1, LONGEST + 1)]
-    grams = words.select("lang", "n", F.explode(F.concat(*cut)).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n"))
+
+    def cut(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(marked, i, F.lit(n)))
+
+    cuts = F.concat(*[cut(n) for n in range(1, LONGEST + 1)])
+    grams = words.select("lang", "n", F.explode(cuts).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
     def most(counts: DataFrame, by: list[str], limit: int) -> dict[str, dict[str, int]]:
         order = Window.partitionBy("lang", *by).orderBy(F.desc("n"), "item")
