@@ -86,6 +86,17 @@ def test_large_groups_of_near_copies_are_linked_like_small_ones(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == low
 
 
+def test_a_common_text_with_own_words_is_linked_to_its_copies(spark):
+    """Made-up texts: 80 near copies, and one more with a long tail whose shingles have the smallest hashes."""
+    base = [f"w{i}" for i in range(200)]
+    longer = list(base)
+    for i in range(60):
+        longer.append(min((f"own{i}x{j}" for j in range(40)), key=lambda w: shingle_set(" ".join([*longer[-4:], w]))[0]))
+    texts = [" ".join([*base, f"x{i}"]) for i in range(80)] + [" ".join(longer)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys(range(81), 0)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -1,24 +1,23 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 The overlap counts of all document pairs are the product of the sparse matrix
-documents x n-grams with its transpose. It is worked out in column blocks, and
-an entry is dropped as soon as the documents' sizes rule it out:
-
-1. The first block holds, in every row, the columns with the smallest hashes
-   (``SEEDS`` of them, or the whole row if it is short). Its products are
-   accumulated for each pair. A linked pair shares at least three quarters of
-   these columns on average; a pair is dropped where so few are shared that a
-   link has odds of less than one in ten million.
+documents x n-grams with its transpose. Only the entries that can be links are
+worked out:
+
+1. Every row's columns are put into one order, those that many documents share
+   last. Of two linked rows, the first quarter of either (``_first``) must have
+   columns in common, and the rows' sizes say how many (``_least``). So the
+   product of these columns alone has every link.
 2. The entries left are completed over all columns, which gives the exact
    overlap and decides the link.
 
-Columns that more than ``COMMON`` distinct documents share (a licence line, a
-large group of near copies) would make a number of joined rows that grows with
-the square of the group. A document with enough other columns doesn't need
-them. The rest, "crowded" documents, meet in blocks of bounded size whose
-products are dense; there, pairs that links already connect are passed over
-and only links that connect something are given out. Equal sets are one row
-throughout. No column, pair or document is left out.
+First columns that more than ``COMMON`` distinct documents share (a large group
+of near copies) would make a number of joined rows that grows with the square
+of the group. Documents that have such a column are "crowded": they meet in
+blocks of bounded size whose products are dense; there, pairs that links
+already connect are passed over and only links that connect something are
+given out. Equal sets are one row throughout. No column, pair or document is
+left out.
 """
 
 from __future__ import annotations
@@ -35,35 +34,151 @@ from visitflow.llm.common import slices, stage
 from visitflow.llm.components import connected_components
 from visitflow.llm.shingles import shingle_set
 
-SEEDS, WHOLE_ROW = 24, 32
 COMMON = 64
 #: Documents, shingles and columns of a block of crowded documents.
 _BLOCK_ROWS, _BLOCK_SHINGLES, _COLUMNS = 2048, 4_000_000, 2048
-_ROW = "doc_id long, set_id long, n_shingles long, seeds array<long>"
+#: Parts that hashes are dealt to, bits that mark common ones, and hashes that a task gathers before it deals them out.
+_PARTS, _MARKS, _GATHERED = 1024, 2**25, 4_000_000
+_ROW = "doc_id long, set_id long, n_shingles long, first binary"
 
 
 def _set_id(shingles: np.ndarray) -> int | None:
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+    return int.from_bytes(hashlib.blake2b(np.sort(shingles).tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+
+
+def _first(n, percent: int):
+    """How many columns of a row of ``n`` can't all be missing in a linked row."""
+    return n - -(-percent * n // 100) + 1
+
+
+def _least(n, m, percent: int):
+    """How many of their first columns two linked rows of ``n`` and ``m`` columns share at least."""
+    overlap = -(-percent * (n + m) // (100 + percent))
+    return np.maximum(1, overlap + 1 - -(-percent * np.maximum(n, m) // 100))
+
+
+def _dealt(hashes: list[np.ndarray]) -> pa.RecordBatch:
+    flat = np.sort(np.concatenate(hashes))
+    # More repeats than it takes to be common say nothing new.
+    needed = np.ones(len(flat), bool)
+    needed[COMMON + 1 :] = flat[COMMON + 1 :] != flat[: -COMMON - 1]
+    flat = flat[needed]
+    ends = np.cumsum([0, *np.bincount(flat // (2**32 // _PARTS), minlength=_PARTS)])
+    parts = np.flatnonzero(np.diff(ends))
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([flat[ends[i] : ends[i + 1]].tobytes() for i in parts], pa.binary())], names=["part", "hashes"])
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The upper halves of all documents' shingles, by part."""
+    held, size = [], 0
+    for part in slices(batches):
+        for text in part.column("text").to_pylist():
+            held.append((shingle_set(text or "") >> np.uint64(32)).astype(np.uint32))
+            size += len(held[-1])
+        if size >= _GATHERED:
+            yield _dealt(held)
+            held, size = [], 0
+    if size:
+        yield _dealt(held)
+
+
+def _part_marks(group: pa.Table) -> pa.Table:
+    values, count = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group.column("hashes")]), return_counts=True)
+    marks = np.zeros(_MARKS // _PARTS, bool)
+    marks[values[count > COMMON] // (2**32 // _MARKS) % len(marks)] = True
+    return pa.table({"part": group.column("part")[:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+
+
+def _common_marks(documents: DataFrame) -> np.ndarray:
+    """One bit for each range of hashes: whether it holds one that many documents share.
+
+    A rare column in such a range is taken for a common one. That only changes
+    the order of columns, which may be any as long as all rows have the same.
+    """
+    found = documents.select("text").mapInArrow(_hashes, "part int, hashes binary").groupBy("part").applyInArrow(_part_marks, "part int, marks binary")
+    marks = np.zeros((_PARTS, _MARKS // _PARTS // 8), np.uint8)
+    for row in found.collect():
+        marks[row["part"]] = np.frombuffer(row["marks"], np.uint8)
+    return marks.ravel()
+
 
+def _ordered(text: str | None, marks: np.ndarray) -> np.ndarray:
+    """The text's shingles by their hashes, marked ones last."""
+    shingles = shingle_set(text or "")
+    place = (shingles // np.uint64(2**64 // _MARKS)).astype(np.int64)
+    marked = (marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1
+    return np.concatenate([shingles[marked == 0], shingles[marked == 1]])
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _rows(batches: Iterator[pa.RecordBatch], marks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        sets = [shingle_set(t or "") for t in part.column("text").to_pylist()]
-        seeds = [s if len(s) <= WHOLE_ROW else s[:SEEDS] for s in sets]
-        ends = np.cumsum([0, *map(len, seeds)], dtype=np.int32)
-        flat = np.concatenate(seeds).astype(np.uint64).view(np.int64)
+        sets = [_ordered(t, marks) for t in part.column("text").to_pylist()]
+        first = [s[: _first(len(s), percent)].tobytes() for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id").cast(pa.int64()), pa.array(map(_set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.ListArray.from_arrays(ends, flat)],
-            names=["doc_id", "set_id", "n_shingles", "seeds"],
+            [part.column("doc_id").cast(pa.int64()), pa.array(map(_set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(first, pa.binary())],
+            names=["doc_id", "set_id", "n_shingles", "first"],
         )
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_sets(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        sets = [shingle_set(t or "") for t in part.column("text").to_pylist()]
+        sets = [_ordered(t, marks) for t in part.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"])
 
 
+def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first columns of all rows with their owners and the owners' sizes, by part."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids, once = np.unique(batch.column("set_id").to_numpy(), return_index=True)
+        first = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("first").take(pa.array(once))]
+        column, owner = np.concatenate(first), np.repeat(np.arange(len(ids)), [len(x) for x in first])
+        part = (column // np.uint64(2**64 // _PARTS)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        ends = np.cumsum([0, *np.bincount(part, minlength=_PARTS)])
+        column, owner = column[order], owner[order]
+        values = column, ids[owner], batch.column("n_shingles").to_numpy()[once][owner].astype(np.int32)
+        parts = np.flatnonzero(np.diff(ends))
+        cut = [pa.array([v[ends[i] : ends[i + 1]].tobytes() for i in parts], pa.binary()) for v in values]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *cut], names=["part", "columns", "owners", "sizes"])
+
+
+def _met(group: pa.Table, percent: int) -> pa.Table:
+    """Pairs of rows that share columns of one part, and how many; for a common column its owners, each without a partner."""
+    column, owner, n = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group.column(c)]) for c, kind in (("columns", np.uint64), ("owners", np.int64), ("sizes", np.int32)))
+    order = np.lexsort((owner, column))
+    column, owner, n = column[order], owner[order], n[order].astype(np.int64)
+    new = np.ones(len(column), bool)
+    new[1:] = (column[1:] != column[:-1]) | (owner[1:] != owner[:-1])
+    column, owner, n = column[new], owner[new], n[new]
+    count = np.unique(column, return_counts=True)[1]
+    df = np.repeat(count, count)
+    crowded = np.unique(owner[df > COMMON])
+    column, owner, n = (x[(df > 1) & (df <= COMMON)] for x in (column, owner, n))
+    found = [np.empty((4, 0), np.int64)]
+    for step in range(1, min(COMMON, len(column))):
+        x = np.flatnonzero(column[step:] == column[:-step])
+        y = x + step
+        fits = 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
+        found.append(np.stack([v[fits] for v in (owner[x], owner[y], n[x], n[y])]))
+    a, b, n, m = np.concatenate(found, axis=1)
+    order = np.lexsort((b, a))
+    a, b, n, m = a[order], b[order], n[order], m[order]
+    begins = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)])
+    shared, none = np.diff([*begins, len(a)]), np.zeros(len(crowded), np.int64)
+    pairs = [np.concatenate([v[begins], none]) for v in (n, m)]
+    partner = pa.array(np.concatenate([b[begins], none]), mask=np.arange(len(begins) + len(crowded)) >= len(begins))
+    return pa.table({"a": np.concatenate([a[begins], crowded]), "b": partner, "n": pairs[0], "m": pairs[1], "shared": np.concatenate([shared, none]).astype(np.int64)})
+
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n, m, shared = (batch.column(c).to_numpy() for c in ("n", "m", "shared"))
+        crowded = batch.column("b").is_null().to_numpy(zero_copy_only=False)
+        yield batch.select(["a", "b"]).filter(pa.array(crowded | (shared >= _least(n, m, percent))))
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -77,26 +192,28 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 def _crowd_links(group: pa.Table, percent: int) -> pa.Table:
     """Links that connect the similar documents of one block, or of two blocks with each other."""
-    ids, side, n = (group.column(c).to_numpy() for c in ("set_id", "side", "n"))
-    flat = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]), return_inverse=True)[1]
+    ids, side = (group.column(c).to_numpy() for c in ("set_id", "side"))
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+    n = np.array([len(s) for s in sets])
+    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
     begins = np.cumsum([0, *n])
     mine = np.zeros(len(flat), bool)
-    seeds = group.column("seeds").combine_chunks()
-    owner = np.repeat(np.arange(len(ids)), np.diff(seeds.offsets.to_numpy()))
-    columns, column = np.unique(seeds.flatten().to_numpy(), return_inverse=True)
+    owner = np.repeat(np.arange(len(ids)), _first(n, percent))
+    column, count = np.unique(np.concatenate([s[: _first(len(s), percent)] for s in sets]), return_inverse=True, return_counts=True)[1:]
+    # A column of one row alone adds nothing to any pair.
+    owner, column = owner[count[column] > 1], np.unique(column[count[column] > 1], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
     x, y = (np.arange(len(ids)),) * 2 if not side.any() else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
     overlap = np.zeros((len(x), len(y)), np.float32)
-    for begin in range(0, len(columns), _COLUMNS):
-        part = np.zeros((len(ids), min(_COLUMNS, len(columns) - begin)), np.float32)
-        inside = (column >= begin) & (column < begin + _COLUMNS)
+    for begin in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
+        part = np.zeros((len(ids), _COLUMNS), np.float32)
+        inside = slice(*np.searchsorted(column, [begin, begin + _COLUMNS]))
         part[owner[inside], column[inside] - begin] = 1
         overlap += part[x] @ part[y].T
-    crowded = np.bincount(owner, minlength=len(ids))
     label, found = np.arange(len(ids)), []
     for k, i in enumerate(x):
-        free = np.minimum(crowded[i], crowded[y])
-        least = np.where((np.minimum(n[i], n[y]) <= WHOLE_ROW) | (free <= 12), 1, 1 + (free - 12) * 5 // 12)
-        fits = (100 * np.minimum(n[i], n[y]) >= percent * np.maximum(n[i], n[y])) & (overlap[k] >= least)
+        fits = (100 * np.minimum(n[i], n[y]) >= percent * np.maximum(n[i], n[y])) & (overlap[k] >= _least(n[i], n[y], percent))
         if not (fits & (label[y] != label[i])).any():
             continue
         row = flat[begins[i] : begins[i + 1]]
@@ -130,7 +247,7 @@ def _in_blocks(crowd: DataFrame) -> DataFrame:
         transform(larger, j -> struct(concat_ws(' ', class, class + 1, own, j) AS task, 0 AS side)),
         transform(smaller, j -> struct(concat_ws(' ', class - 1, class, j, own) AS task, 1 AS side))))"""
     crowd = crowd.withColumn("own", F.pmod(F.xxhash64("set_id"), F.size("same")).cast("int"))
-    return crowd.select("set_id", "n", "seeds", "shingles", F.expr(tasks).alias("t")).select("set_id", "n", "seeds", "shingles", "t.*")
+    return crowd.select("set_id", "shingles", F.expr(tasks).alias("t")).select("set_id", "shingles", "t.*")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -146,37 +263,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     if percent < 75:
         raise ValueError("the block bounds hold for a similarity of 75 percent or more")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    table = stage(documents.mapInArrow(_rows, _ROW), "shingles")
-    sets = stage(
-        table.where("set_id is not null and doc_id is not null")
-        .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "seeds")).alias("s"))
-        .select("set_id", "s.*"),
-        "distinct-sets",
-    )
-    columns = sets.select("set_id", F.col("n_shingles").alias("n"), F.explode("seeds").alias("seed"))
-    spread = columns.groupBy("seed").agg(F.count("*").alias("df")).where("df > 1")
-    shared = stage(columns.join(spread, "seed"), "shared-columns")
-
-    width = F.when(F.col("n") <= WHOLE_ROW, F.col("n")).otherwise(SEEDS)
-    common = shared.where(F.col("df") > COMMON).groupBy("set_id").agg((F.first(width) - F.count("*")).alias("free"), F.first("n").alias("n"), F.collect_list("seed").alias("seeds"))
-    crowd = common.where(F.col("free") < F.when(F.col("n") <= SEEDS, F.floor(F.col("n") / 4) + 1).otherwise(12)).select("set_id", "n", "seeds")
-    rare = shared.where(F.col("df") <= COMMON).join(common.select("set_id", "free"), "set_id", "left").select("seed", "set_id", "n", F.coalesce("free", width).alias("free"))
-    pairs = stage(
-        rare.toDF("seed", "a", "n", "free")
-        .join(rare.toDF("seed", "b", "m", "free_b"), "seed")
-        .where((F.col("a") < F.col("b")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"), F.first(F.least("n", "m")).alias("n"), F.first(F.least("free", "free_b")).alias("free"))
-        .where(F.col("shared") >= F.when((F.col("n") <= WHOLE_ROW) | (F.col("free") <= 12), 1).otherwise(1 + F.floor((F.col("free") - 12) * 5 / 12)))
-        .select("a", "b"),
-        "pairs",
-    )
-    crowd = stage(crowd, "crowd")
+    marks = _common_marks(documents)
+    table = stage(documents.mapInArrow(lambda batches: _rows(batches, marks, percent), _ROW), "shingles")
+    known = table.where("set_id is not null and doc_id is not null")
+    sets = stage(known.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles")).alias("s")).select("set_id", F.col("s.doc_id"), F.col("s.n_shingles").alias("n")), "distinct-sets")
+
+    columns = known.select("set_id", "n_shingles", "first").mapInArrow(_columns, "part int, columns binary, owners binary, sizes binary")
+    met = columns.groupBy("part").applyInArrow(lambda group: _met(group, percent), "a long, b long, n long, m long, shared long")
+    met = met.groupBy("a", "b").agg(F.first("n").alias("n"), F.first("m").alias("m"), F.sum("shared").alias("shared"))
+    met = stage(met.mapInArrow(lambda batches: _possible(batches, percent), "a long, b long"), "pairs")
+    pairs, crowd = met.where("b is not null"), sets.join(met.where("b is null").select(F.col("a").alias("set_id")), "set_id").select("set_id", "n")
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(crowd.select("set_id")).distinct()
-    needed = stage(sets.join(needed, "set_id", "left_semi").select("doc_id"), "needed")
-    whole = stage(documents.join(needed, "doc_id", "left_semi").mapInArrow(_whole_sets, "set_id long, shingles binary"), "sets")
+    needed = met.select(F.explode(F.array("a", "b")).alias("set_id")).where("set_id is not null").distinct()
+    needed = stage(sets.join(needed, "set_id", "left_semi").select("doc_id").distinct(), "needed")
+    whole = documents.join(needed, "doc_id", "left_semi").mapInArrow(lambda batches: _whole_sets(batches, marks), "set_id long, shingles binary")
+    whole = stage(whole, "sets")
     met = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y")
     links = met.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
     blocks = _in_blocks(crowd.join(whole, "set_id"))
