@@ -1,6 +1,6 @@
 """Every corpus operator applied to the tables of a folder, with production settings.
 
-The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet.
 Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
@@ -21,10 +21,13 @@ from visitflow.llm.quality import score_quality
 from visitflow.llm.token_counts import count_tokens
 from visitflow.llm.toxicity import score_toxicity
 from visitflow.llm.training_order import write_training_order
+from visitflow.llm.url_filter import judge_urls
 from visitflow.llm.vector_dedup import near_duplicate_vectors
 
 #: Scores from which on a document counts as good, and as toxic.
 GOOD_FROM, TOXIC_FROM = 0.3, 0.5
+#: Which pages may be used: host, start of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +92,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and word pieces of every document."""
     return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer("piece_bpe_32k.model"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the url rules allow, with the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
