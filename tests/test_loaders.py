@@ -59,4 +59,7 @@ def test_action_log_days_are_replaced_one_by_one(spark, scratch):
     emptied = load(of("2024-01-05", None))
     assert sorted(r["session_id"] for r in emptied.table.collect()) == ["a", "b"]
     assert emptied.quarantined == 1
+    # Whoever reads the files finds the same rows.
+    assert sorted(r["session_id"] for r in spark.read.parquet(f"{scratch}/t").collect()) == ["a", "b"]
     assert load(of("2024-01-05", "c")).quarantined == 0
+    assert spark.read.schema(emptied.quarantine.schema).parquet(f"{scratch}/q").count() == 0

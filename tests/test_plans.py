@@ -63,3 +63,18 @@ def test_many_tasks_scan_the_log_as_often_as_one(spark, capsys):
     one = scans(reports.task_top_categories(spark, FOLDER, task_id=1))
     many = scans(reports.multi_task_top_categories(spark, FOLDER))
     assert one == many == 2
+
+
+def test_details_scan_the_log_three_times(spark, capsys, monkeypatch):
+    from visitflow.plans import jobs
+
+    scans = []
+
+    def counted(df):
+        text = plan_text(df, capsys)
+        scans.append(sum("user_visit_action" in line for line in text.splitlines() if line.startswith("Location")))
+        return df.checkpoint()
+
+    monkeypatch.setattr(jobs, "reuse", counted)
+    counted(reports.task_session_details(spark, FOLDER))
+    assert sum(scans) <= 3

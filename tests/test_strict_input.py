@@ -21,10 +21,10 @@ def test_text_that_ends_in_a_newline_is_invalid(spark):
 
 
 def test_task_parameters_are_one_strict_json_object(spark):
-    texts = ['{"sex":["male"]}', '{"sex":["male"]} x', '{"sex":["male"]}{"sex":["male"]}', "{'sex':['male']}", "[]", '{"a":["1"]},{"b":["2"]}', "{}"]
+    texts = ['{"sex":["male"]}', '{"sex":["male"]} x', '{"sex":["male"]}{"sex":["male"]}', "{'sex':['male']}", "[]", '{"a":["1"]},{"b":["2"]}', "{}", '{"sex":["f"]}] junk', '{"sex":["f"]}]', '{"sex":["f"]}}', '{"sex":["f"]}, "more":{"a":["1"]}']
     tasks = spark.createDataFrame(list(enumerate(texts)), "task_id long, task_param string")
     errors = {r["task_id"]: r["error"] for r in decode_task_params(tasks).collect()}
-    assert errors == {0: None, 1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: None}
+    assert errors == {0: None, 1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: None} | dict.fromkeys(range(7, 11), "bad_json")
 
 
 def test_more_than_a_thousand_tasks_share_their_ranges(spark):

@@ -50,12 +50,14 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 def json_object(text: Column) -> Column:
     """The members of one strict JSON object; NULL for anything else.
 
-    Read as the only element of an array, so that text after the object, which
-    the parser would pass over, makes it invalid.
+    The parser passes over what follows a complete value. So the text is read
+    both as the only element of an array and as the only member of an object: a
+    text that closes one of them early is invalid inside the other.
     """
     options = {"allowSingleQuotes": "false"}
     members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", options)
-    return F.when(F.size(members) == 1, F.get(members, 0))
+    member = F.from_json(F.concat(F.lit('{"only":'), text, F.lit("}")), "map<string,string>", options)
+    return F.when((F.size(members) == 1) & (F.size(member) == 1), F.get(members, 0))
 
 
 def _first(params: Column, key: str) -> Column:

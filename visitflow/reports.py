@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import approx, categories, pageflow, quality, sampling, sessions, stats
+from visitflow.operators import accounts, approx, baskets, categories, navigation, pageflow, quality, sampling, sessions, stats, trends, visits
 from visitflow.operators import filters as flt
 from visitflow.operators.actions import actions_in_date_range as _in_range
 from visitflow.operators.actions import normalize_actions as _normalize
@@ -296,6 +296,43 @@ def category_session_reach(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_session_reach(typed_actions(spark, folder))
 
 
+def category_trend_breaks(
+    spark: SparkSession, folder: str, start: dt.date | str = "2024-03-01", end: dt.date | str = "2024-03-31"
+) -> DataFrame:
+    return trends.category_trend_breaks(_normalize(_in_range(actions(spark, folder), start, end)), start, end)
+
+
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_ordered_together(typed_actions(spark, folder))
+
+
+# -- visitors over time -----------------------------------------------------------------
+
+
+def link_user_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.link_user_accounts(typed_actions(spark, folder))
+
+
+def search_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.search_attribution(typed_actions(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.user_retention(typed_actions(spark, folder))
+
+
+def split_idle_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.split_idle_sessions(typed_actions(spark, folder))
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.peak_concurrent_sessions(split_idle_sessions(spark, folder))
+
+
+def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return navigation.page_importance(typed_actions(spark, folder))
+
+
 # -- approximate --------------------------------------------------------------------------
 
 
@@ -332,7 +369,7 @@ def sampled_session_actions(spark: SparkSession, folder: str, task_id: int = DEF
 
 
 def top_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    plan = _plan(spark, folder, task_id)
+    plan = jobs.materialize(_plan(spark, folder, task_id))
     ids = plan.top_sessions.select("taskid", "session_id").distinct()
     return plan.actions_of(ids, bounded=True).select(*ACTION_COLUMNS)
 
@@ -350,7 +387,7 @@ def task_session_sample(spark: SparkSession, folder: str, task_id: int = DEFAULT
 
 
 def task_session_details(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    return _plan(spark, folder, task_id).result_table("session_detail")
+    return jobs.materialize(_plan(spark, folder, task_id)).result_table("session_detail")
 
 
 def task_top_categories(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
@@ -449,3 +486,8 @@ def stream_hourly_session_counts(spark: SparkSession, folder: str, work: str | N
 def stream_action_quality_by_date(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     root = _stream_work(spark, "stream-quality", work)
     return streams.stream_action_quality_by_date(spark, action_stream_source(folder), root)
+
+
+def stream_order_payments(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    root = _stream_work(spark, "stream-orders", work)
+    return streams.stream_order_payments(spark, action_stream_source(folder), root)

@@ -21,9 +21,14 @@ DEFAULTS = {
 }
 
 
-def get_session(app_name: str = "visitflow", master: str | None = None) -> SparkSession:
-    """The active session, or a new one with the defaults where unset."""
+def get_session(app_name: str = "visitflow", master: str | None = None, hive: bool = False) -> SparkSession:
+    """The active session, or a new one with the defaults where unset.
+
+    With ``hive`` a new session reads table names from the Hive metastore.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if hive:
+        builder = builder.enableHiveSupport()
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -17,6 +17,7 @@ from visitflow.sources.schemas import (
     USER_SCHEMA,
     check_schema,
 )
+from visitflow.sources.tables import read_written
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,7 @@ def load_action_log(raw: DataFrame, target: str, quarantine_target: str) -> Load
     row is typed as ``normalize_actions`` does (bad times become NULL, bad list
     tokens are dropped). Both tables are partitioned by the stored text of the
     date, ``day``, so different invalid dates stay apart. A rerun replaces
-    every day that the input holds, in both tables, and no other: each day also
-    gets a row of NULLs, which readers skip, and so is written even if it has
-    no other row now.
+    every day that the input holds, in both tables, and no other.
     """
     raw = check_schema(raw, ACTION_SCHEMA, "action log")
     spark = raw.sparkSession
@@ -48,23 +47,34 @@ def load_action_log(raw: DataFrame, target: str, quarantine_target: str) -> Load
         *ACTION_COLUMNS, F.lit("no_session").alias("reason")
     )
     good = raw.where(F.col("session_id").isNotNull()).withColumn("day", F.col("date"))
-    days = raw.select(F.col("date").alias("day")).distinct()
     typed = normalize_actions(good, keep=["day"])
-    tables = []
-    for rows, folder, present in ((typed, target, "session_id"), (bad.withColumn("day", F.col("date")), quarantine_target, "reason")):
-        (
-            rows.unionByName(days, allowMissingColumns=True)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(folder)
-        )
-        schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
-        tables.append(spark.read.schema(schema).parquet(folder).where(F.col(present).isNotNull()).drop("day"))
-    table, quarantine = tables
+    bad = bad.withColumn("day", F.col("date"))
+    days = raw.select(F.col("date").alias("day"))
+    table = _replace_days(typed, days, target)
+    quarantine = _replace_days(bad, days, quarantine_target)
     return LoadResult(table, quarantine, quarantine.count())
 
 
+def _replace_days(rows: DataFrame, days: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` by ``day`` in place of all stored rows of ``days``; returns the table.
+
+    Spark replaces the days that receive rows. Days that are stored but have no
+    row any more, which is rare, are emptied one by one.
+    """
+    spark = rows.sparkSession
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
+    stored = read_written(spark, folder, schema)
+    if not stored.isEmpty():
+        at = F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("folder")
+        emptied = days.distinct().exceptAll(rows.select("day").distinct())
+        same_day = F.col("d.day").eqNullSafe(F.col("s.day"))
+        stale = stored.select("day", at).distinct().alias("s").join(emptied.alias("d"), same_day, "left_semi")
+        for row in stale.collect():
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(row["folder"])
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
+    return read_written(spark, folder, schema).drop("day")
+
+
 def read_action_table(spark: SparkSession, target: str) -> DataFrame:
     """The typed, day-partitioned action table that the streaming ingest writes."""
     return (

@@ -8,6 +8,7 @@ any row is processed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,6 +34,16 @@ def load_table(
     return df
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files that a job writes; empty if it has written none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_actions(spark: SparkSession, source: str) -> DataFrame:
     """The raw action log with its 12 declared columns, rows unchanged."""
     return load_table(spark, source, ACTION_SCHEMA)

@@ -20,9 +20,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitflow.sources.schemas import ACTION_SCHEMA
+from visitflow.sources.tables import read_written
 
 
 def read_action_stream(
@@ -70,10 +72,14 @@ def versioned_changes(changes: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_versions(
-    spark: SparkSession, changes: str, keys: Sequence[str], columns: Sequence[str]
+    spark: SparkSession, changes: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """The current row of every key: its version from the highest batch id."""
-    latest = spark.read.parquet(changes).groupBy(*keys).agg(
+    """The current row of every key: its version from the highest batch id.
+
+    ``schema`` is that of the written batches; before the first one there is no row.
+    """
+    versions = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    latest = read_written(spark, changes, versions).groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in columns if c not in keys]), F.col("batch")).alias("_v")
     )
     return latest.select(*keys, "_v.*").select(*columns)
