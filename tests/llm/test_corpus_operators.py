@@ -186,6 +186,38 @@ def test_training_order_is_a_permutation_and_reads_back(spark, documents, scratc
     assert (next(read_sequences(scratch, 150, 1, length=64, per_shard=100)) == read[150]).all()
     encode = text_encoder(tokenizer_file())()
     assert sum(r["n_tokens"] for r in index) == sum(len(encode(r["text"])) + 1 for r in documents.collect() if r["text"])
+    assert write_training_order(documents.limit(0), f"{scratch}/none", tokenizer_file(), key=4).count() == 0
+
+
+def permuted(number: int, count: int, key: int) -> int:
+    """The same keyed permutation for one number, in whole numbers of Python."""
+    limit = 2**64
+
+    def mixed(x):
+        x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % limit
+        x = (x ^ x >> 27) * 0x94D049BB133111EB % limit
+        return x ^ x >> 31
+
+    half = max(1, (max(count - 1, 1).bit_length() + 1) // 2)
+    while True:
+        left, right = number >> half, number % 2**half
+        for i in range(1, 7):
+            left, right = right, left ^ mixed((right + mixed((i + key) % limit)) % limit) % 2**half
+        number = left << half | right
+        if number < count:
+            return number
+
+
+def test_training_order_equals_one_worked_out_on_its_own(spark, scratch):
+    texts = [f"word{i} " * (i % 40) for i in range(200)]
+    table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, slot int").coalesce(1)
+    write_training_order(table, scratch, tokenizer_file(), key=11, length=32, per_shard=50)
+    encode = text_encoder(tokenizer_file())()
+    stream = [x for t in texts if t for x in [*encode(t).tolist(), 50256]]
+    whole = [stream[i : i + 32] for i in range(0, len(stream), 32)]
+    expected = dict(zip([permuted(i, len(whole), 11) for i in range(len(whole))], whole, strict=True))
+    found = [ids.tolist() for ids in read_sequences(scratch, 0, 10**9, length=32, per_shard=50)]
+    assert found == [expected[i] + [50256] * (32 - len(expected[i])) for i in range(len(whole))]
 
 
 def greedy(word, first, later):

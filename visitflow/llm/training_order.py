@@ -27,8 +27,6 @@ from visitflow.llm.shingles import mix
 from visitflow.llm.tokens import text_encoder
 
 ROUNDS = 6
-#: Texts, and characters of each, that the compression of sequences on their way is tuned on.
-_TUNE_TEXTS, _TUNE_CHARS = 400, 8_000
 _INDEX = "slot long, shard int, position int, n_tokens int, doc_ids array<long>, tokens_crc32 long"
 
 
@@ -48,65 +46,60 @@ def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def _shared_patterns(documents: DataFrame, encode: Callable, length: int) -> zstandard.ZstdCompressionDict | None:
-    """What sequences have in common, so that each one compresses well alone; None for a few texts."""
-    texts = documents.where("text <> ''").select(F.substring("text", 1, _TUNE_CHARS).alias("text")).limit(_TUNE_TEXTS).collect()
-    samples = [encode(r["text"])[:length].astype("<u2").tobytes() for r in texts]
-    return zstandard.train_dictionary(65_536, samples) if sum(map(len, samples)) > 400_000 else None
+def _tokens(part: pa.RecordBatch, encode: Callable, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(doc_id, token ids and ``end_id``) of each text that isn't empty."""
+    for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+        if text:
+            yield doc_id, np.append(encode(text), end_id).astype("<u2")
 
 
-def _codec(patterns: bytes | None) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(patterns)} if patterns else {}
+def _counted(batches: Iterator[pa.RecordBatch], make_encoder: Callable, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    """How many sequences this task's texts make."""
+    encode = make_encoder()
+    total = sum(len(ids) for part in slices(batches) for _, ids in _tokens(part, encode, end_id))
+    yield pa.RecordBatch.from_pydict({"task": pa.array([TaskContext.get().partitionId()], pa.int32()), "n": pa.array([-(-total // length)], pa.int64())})
 
 
-def _cut(batches: Iterator[pa.RecordBatch], make_encoder: Callable, patterns: bytes | None, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Sequences of this task's texts, one after the other; only the last may be shorter."""
-    encode, task, number, pack = make_encoder(), TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(level=3, **_codec(patterns)).compress
+def _cut(batches: Iterator[pa.RecordBatch], make_encoder: Callable, before: dict[int, int], count: int, key: int, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Sequences of this task's texts with their slots; only the last sequence may be shorter."""
+    encode, number, pack = make_encoder(), before.get(TaskContext.get().partitionId(), 0), zstandard.ZstdCompressor(level=3).compress
     rest, owners = np.empty(0, "<u2"), []
 
     def rows(last: bool):
         nonlocal rest, number, owners
         full = -(-len(rest) // length) if last else len(rest) // length
         starts = np.array([s for _, s in owners], np.int64)
-        out: list[tuple] = []
-        for i in range(full):
-            begin, end = i * length, (i + 1) * length
+        sizes, ids, packed = [], [], []
+        for begin in range(0, full * length, length):
             first = max(0, np.searchsorted(starts, begin, "right") - 1)
-            ids = [d for d, _ in owners[first : np.searchsorted(starts, end)]]
-            part = rest[begin:end]
-            out.append((task, number, len(part), ids, pack(part.tobytes())))
-            number += 1
+            ids.append([d for d, _ in owners[first : np.searchsorted(starts, begin + length)]])
+            part = rest[begin : begin + length]
+            sizes.append(len(part))
+            packed.append(pack(part.tobytes()))
+        slots = feistel_slots(np.arange(number, number + full), count, key)
+        number += full
         kept = full * length
         first = max(0, np.searchsorted(starts, kept, "right") - 1)
         rest, owners = rest[kept:], [(d, s - kept) for d, s in owners[first:]] if kept < len(rest) else []
-        types = (pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
-        columns = zip(*out, strict=True) if out else ((),) * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["task", "number", "n_tokens", "doc_ids", "tokens"])
+        columns = [pa.array(slots), pa.array(sizes, pa.int32()), pa.array(ids, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["slot", "n_tokens", "doc_ids", "tokens"])
 
     for part in slices(batches):
         found, at = [rest], len(rest)
-        for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-            if text:
-                ids = np.append(encode(text), end_id).astype("<u2")
-                found.append(ids)
-                owners.append((doc_id, at))
-                at += len(ids)
+        for doc_id, ids in _tokens(part, encode, end_id):
+            found.append(ids)
+            owners.append((doc_id, at))
+            at += len(ids)
         rest = np.concatenate(found)
         yield rows(last=False)
     if len(rest):
         yield rows(last=True)
 
 
-def _slotted(batches: Iterator[pa.RecordBatch], count: int, key: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots = feistel_slots(batch.column("number").to_numpy(), count, key)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), *(batch.column(n) for n in ("n_tokens", "doc_ids", "tokens"))], names=["slot", "n_tokens", "doc_ids", "tokens"])
-
-
-def _written(batches: Iterator[pa.RecordBatch], patterns: bytes | None, folder: str, length: int, per_shard: int, pad_id: int) -> Iterator[pa.RecordBatch]:
+def _written(batches: Iterator[pa.RecordBatch], folder: str, length: int, per_shard: int, pad_id: int) -> Iterator[pa.RecordBatch]:
     """Writes one shard. It gets its name when it is complete, so a task that runs again does no harm."""
     store, root = fs.FileSystem.from_uri(folder)
-    unpack, out, shard, partial = zstandard.ZstdDecompressor(**_codec(patterns)).decompress, None, 0, ""
+    unpack, out, shard, partial = zstandard.ZstdDecompressor().decompress, None, 0, ""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -134,25 +127,26 @@ def write_training_order(documents: DataFrame, folder: str, tokenizer_file: str,
     doc_ids it has tokens of, and the tokens' CRC-32. ``shard-NNNNNN.bin``
     holds ``per_shard`` sequences of ``length`` 16-bit little-endian ids. Texts
     follow each other with ``end_id`` between them, so only the last sequence
-    of a task is filled up with it. Null and empty texts have no tokens.
+    of a task is filled up with it. Null and empty texts have no tokens; rows
+    that repeat a doc_id are written one by one.
+
+    ``documents`` is a stored table, as it is read twice: to count every task's
+    sequences, then to cut them. Tokenising twice costs less than storing all
+    sequences in between.
     """
     encoder = text_encoder(tokenizer_file)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = _shared_patterns(rows, encoder(), length)
-    patterns = shared.as_bytes() if shared else None
-    cut = stage(rows.mapInArrow(lambda b: _cut(b, encoder, patterns, length, end_id), "task int, number long, n_tokens int, doc_ids array<long>, tokens binary"), "sequences")
-    before, total = [], 0
-    for r in cut.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").collect():
-        before.append((r["task"], total))
+    counts = rows.mapInArrow(lambda b: _counted(b, encoder, length, end_id), "task int, n long").orderBy("task").collect()
+    before, total = {}, 0
+    for r in counts:
+        before[r["task"]] = total
         total += r["n"]
-    spark = cut.sparkSession
-    offsets = spark.createDataFrame(before, "task int, before long")
-    numbered = cut.join(F.broadcast(offsets), "task").select((F.col("number") + F.col("before")).alias("number"), "n_tokens", "doc_ids", "tokens")
-    slotted = numbered.mapInArrow(lambda b: _slotted(b, total, key), "slot long, n_tokens int, doc_ids array<long>, tokens binary")
+    schema = "slot long, n_tokens int, doc_ids array<long>, tokens binary"
+    slotted = rows.mapInArrow(lambda b: _cut(b, encoder, before, total, key, length, end_id), schema)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     ranged = slotted.repartitionById(max(1, -(-total // per_shard)), F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
-    return stage(ranged.mapInArrow(lambda b: _written(b, patterns, folder, length, per_shard, end_id), _INDEX), "training-order")
+    return stage(ranged.mapInArrow(lambda b: _written(b, folder, length, per_shard, end_id), _INDEX), "training-order")
 
 
 def read_sequences(folder: str, slot: int, count: int, length: int = 1024, per_shard: int = 8192) -> Iterator[np.ndarray]:
