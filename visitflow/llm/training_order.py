@@ -136,9 +136,9 @@ def write_training_order(documents: DataFrame, folder: str, tokenizer_file: str,
     """
     encoder = text_encoder(tokenizer_file)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = rows.mapInArrow(lambda b: _counted(b, encoder, length, end_id), "task int, n long").orderBy("task").collect()
+    counts = rows.mapInArrow(lambda b: _counted(b, encoder, length, end_id), "task int, n long").collect()
     before, total = {}, 0
-    for r in counts:
+    for r in sorted(counts, key=lambda r: r["task"]):
         before[r["task"]] = total
         total += r["n"]
     schema = "slot long, n_tokens int, doc_ids array<long>, tokens binary"
