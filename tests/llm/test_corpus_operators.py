@@ -15,7 +15,7 @@ from visitflow.llm import queries
 from visitflow.llm.components import connected_components
 from visitflow.llm.language_id import identify_languages
 from visitflow.llm.mixing import mix_sources, poisson_steps
-from visitflow.llm.nearest_vectors import nearest_vectors
+from visitflow.llm.nearest_vectors import Forest, nearest_vectors
 from visitflow.llm.ngram_join import near_duplicates, one_of_each_group
 from visitflow.llm.packing import fillings, pack_documents, sequences
 from visitflow.llm.quality import score_quality
@@ -141,6 +141,37 @@ def test_nearest_vectors_find_most_true_neighbours(embeddings):
     assert right / total >= 0.9
 
 
+def test_recall_does_not_depend_on_one_long_vector(spark):
+    """20,000 made-up vectors in clusters, one of them ten times as long."""
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(100, 32))[rng.integers(0, 100, 20_000)] + 0.5 * rng.normal(size=(20_000, 32))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    data[77] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found: dict[int, set] = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    queries_ = np.arange(0, 20_000, 100)
+    scores = data[queries_] @ data.T
+    scores[np.arange(len(queries_)), queries_] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[q] & set(t)) / 20 for q, t in zip(queries_.tolist(), true.tolist(), strict=True)]) >= 0.9
+    rest = np.delete(data, 77, axis=0)
+    forest = Forest(rest[:16_384], len(rest), 1.0, 20)
+    leaves = forest.leaves(rest)
+    compared = [np.isin(leaves, probed).any(axis=1).mean() for probed in forest.probes(data[queries_])]
+    assert np.mean(compared) <= 0.6
+
+
+def test_nearest_vectors_with_ties_and_few_candidates(spark):
+    rows = [(i, [1.0, 0.0], "x") for i in range(1500)] + [(5000, [2.0, 0.0], "x"), (None, [9.0, 9.0], "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    found = sorted(map(tuple, nearest_vectors(table, F.col("vec_id") == 3, k=4).collect()))
+    assert found == [(3, 1, 5000, 2.0), (3, 2, 0, 1.0), (3, 3, 1, 1.0), (3, 4, 2, 1.0)]
+    few = sorted(map(tuple, nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 2).collect()))
+    assert few == [(2, 1, 0, 1.0), (2, 2, 1, 1.0)]
+
+
 def test_token_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 

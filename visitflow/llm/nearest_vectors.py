@@ -1,20 +1,26 @@
 """Approximate nearest neighbours by a forest of random-projection trees.
 
 Every tree halves the vectors again and again at the median of a random
-projection. A query walks all trees with one priority queue, best first: the
-key of a branch is the smallest margin by which the query lies on its side of
-the planes above it. The first ``probes`` leaves that leave the queue are
-searched, and their members are compared by exact inner products.
+projection, until a leaf holds about ``LEAF`` of them. A query walks all trees
+with one priority queue, best first: the key of a branch is the largest margin
+by which the query lies on the other side of the planes above it. The members
+of the first leaves that leave the queue are compared by exact inner products,
+each member once, however many trees offer it.
+
+How many leaves a query searches is measured when the forest is built: as many
+as it takes to find ``RECALL`` of the true neighbours in a sample. Vectors in
+clusters need few of them, vectors without any structure a large share.
 
 Planes are fitted on up to about ``SAMPLE`` vectors; every vector is indexed.
-Vectors get one more component that makes their lengths equal, so that the
-largest inner product is also the smallest angle. A leaf with more than
-``BLOCK`` members is several tasks.
+The largest inner product is the smallest angle only among vectors of equal
+length. So vectors of similar length have a forest of their own, in which one
+more component makes up for what their lengths still differ.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,23 +31,38 @@ from pyspark.sql import functions as F
 from visitflow.llm.common import stage
 from visitflow.llm.vectors import matrix, one_row_per_id, sample_matrix
 
-SAMPLE, BLOCK = 16_384, 8_192
-TREES, DEPTH, PROBED_SHARE = 6, 6, 0.22
+SAMPLE, TREES, LEAF = 16_384, 6, 400
+RECALL, TRIALS = 0.95, 200
+#: Sample vectors that a leaf needs for its planes to mean anything.
+_FITTED = 16
+#: Stored vectors and queries that a task compares at once.
+BLOCK, QUERIES = 8_192, 2_048
 
 
 class Forest:
-    """Planes of all trees; node i of a tree has the children 2i + 1 and 2i + 2."""
+    """Planes of all trees over vectors of similar length.
+
+    Node i of a tree has the children 2i + 1 and 2i + 2. ``rows`` is how many
+    vectors the forest will hold, ``length`` that of the longest.
+    """
 
-    def __init__(self, sample: np.ndarray, length: float, trees: int = TREES, depth: int = DEPTH, seed: int = 11):
-        self.length, self.depth, self.inner = length, depth, 2**depth - 1
-        data, rng = self.lifted(sample), np.random.default_rng(seed)
+    def __init__(self, sample: np.ndarray, rows: int, length: float, k: int, trees: int = TREES, seed: int = 11):
+        deepest = max(0, int(math.log2(max(len(sample), 1) / _FITTED)))
+        self.depth = min(deepest, max(0, math.ceil(math.log2(max(rows, 1) / LEAF))))
+        self.length, self.inner = length, 2**self.depth - 1
+        data, rng = self._lifted(sample), np.random.default_rng(seed)
         self.planes = rng.normal(size=(trees, self.inner, data.shape[1]))
         self.planes /= np.linalg.norm(self.planes, axis=2, keepdims=True)
         self.cuts = np.zeros((trees, self.inner))
         for tree in range(trees):
             self._split(tree, 0, data)
+        self.searched = self._measure(sample, max(1, round(k * len(sample) / max(rows, 1))), rng)
 
-    def lifted(self, data: np.ndarray) -> np.ndarray:
+    @property
+    def leaf_count(self) -> int:
+        return len(self.planes) * (self.inner + 1)
+
+    def _lifted(self, data: np.ndarray) -> np.ndarray:
         rest = np.maximum(self.length**2 - (data**2).sum(1), 0)
         return np.concatenate([data, np.sqrt(rest)[:, None]], axis=1)
 
@@ -52,22 +73,37 @@ class Forest:
             self._split(tree, 2 * node + 1, data[at <= self.cuts[tree, node]])
             self._split(tree, 2 * node + 2, data[at > self.cuts[tree, node]])
 
+    def _measure(self, sample: np.ndarray, k: int, rng: np.random.Generator) -> int:
+        """The leaves that sample queries have to search for ``RECALL`` of their k true neighbours."""
+        if not self.inner or len(sample) <= k + 1:
+            return self.leaf_count
+        trials = rng.permutation(len(sample))[:TRIALS]
+        scores = sample[trials] @ sample.T
+        scores[np.arange(len(trials)), trials] = -np.inf
+        true = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        leaves, place, found = self.leaves(sample), np.empty(self.leaf_count, int), []
+        for order, near in zip(self.probes(sample[trials], self.leaf_count), true, strict=True):
+            place[order] = np.arange(self.leaf_count)
+            found.append(place[leaves[near]].min(axis=1))
+        return int(np.quantile(np.concatenate(found), RECALL, method="higher")) + 1
+
     def leaves(self, data: np.ndarray) -> np.ndarray:
         """For each row its leaf in every tree, numbered over all trees."""
-        data, rows, found = self.lifted(data), np.arange(len(data)), []
+        data, rows, found = self._lifted(data), np.arange(len(data)), []
         for tree, (planes, cuts) in enumerate(zip(self.planes, self.cuts, strict=True)):
-            above, node = data @ planes.T > cuts, np.zeros(len(data), int)
+            node = np.zeros(len(data), int)
+            above = data @ planes.T > cuts
             for _ in range(self.depth):
                 node = 2 * node + 1 + above[rows, node]
             found.append(node - self.inner + tree * (self.inner + 1))
         return np.stack(found, axis=1)
 
-    def probes(self, queries: np.ndarray, share: float) -> list[list[int]]:
+    def probes(self, queries: np.ndarray, count: int | None = None) -> list[list[int]]:
         """For each query the leaves to search, best first."""
-        count = max(1, round(share * len(self.planes) * (self.inner + 1)))
-        flat = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1)
-        margins = np.einsum("qd,tnd->qtn", flat, self.planes) - self.cuts
-        return [self._walk(m.tolist(), count) for m in margins]
+        own = np.linalg.norm(queries, axis=1, keepdims=True)
+        flat = np.concatenate([queries * (self.length / own), np.zeros((len(queries), 1))], axis=1)
+        margins = np.einsum("qd,tnd->qtn", flat, self.planes, optimize=True) - self.cuts
+        return [self._walk(m.tolist(), count or self.searched) for m in margins]
 
     def _walk(self, margins: list[list[float]], count: int) -> list[int]:
         queue, found = [(-np.inf, tree, 0) for tree in range(len(margins))], []
@@ -82,34 +118,44 @@ class Forest:
         return found
 
 
-def _routed(batches: Iterator[pa.RecordBatch], forest: Forest, share: float | None = None) -> Iterator[pa.RecordBatch]:
+def _routed(batches: Iterator[pa.RecordBatch], forests: dict[int, Forest], search: bool) -> Iterator[pa.RecordBatch]:
+    """(band, vec_id, vector, leaves): queries for every band, stored vectors for their own."""
     for batch in batches:
-        if batch.num_rows:
-            data = matrix(batch.column("vector"))
-            leaves = forest.probes(data, share) if share else forest.leaves(data).tolist()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], names=[*batch.schema.names, "leaves"])
+        for band, forest in forests.items():
+            own = batch if search else batch.filter(pa.array(batch.column("band").to_numpy() == band))
+            for begin in range(0, own.num_rows, 512):
+                part = own.slice(begin, 512)
+                data = matrix(part.column("vector"))
+                leaves = forest.probes(data) if search else forest.leaves(data).tolist()
+                columns = [pa.array(np.full(len(data), band, np.int32)), part.column("vec_id"), part.column("vector"), pa.array(leaves, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["band", "vec_id", "vector", "leaves"])
+
 
+def _search(leaf: int, forest: Forest, stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The nearest k members of one leaf block for each query that searches it.
 
-def _search(stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The nearest k members of one leaf block for each query that searches it."""
+    A member that a query meets in an earlier tree too is compared there.
+    """
     out: dict[str, list] = {"query_id": [], "ids": [], "scores": []}
     if stored.num_rows and queries.num_rows:
         ids, members = stored.column("vec_id").to_numpy(), matrix(stored.column("vector"))
-        for begin in range(0, queries.num_rows, 512):
-            part = queries.slice(begin, 512)
-            own, data = part.column("vec_id").to_numpy(), matrix(part.column("vector"))
-            scores = data @ members.T
-            scores[own[:, None] == ids[None]] = -np.inf
-            best = np.argpartition(-scores, k, axis=1)[:, : k + 1] if len(ids) > k + 1 else np.tile(np.arange(len(ids)), (len(own), 1))
-            for i, (query, js) in enumerate(zip(own, best, strict=True)):
+        earlier = matrix(stored.column("leaves")).astype(int)[:, : leaf // (forest.inner + 1)]
+        searched = np.zeros(forest.leaf_count, bool)
+        for query, data, leaves in zip(queries.column("vec_id").to_pylist(), matrix(queries.column("vector")), queries.column("leaves").to_pylist(), strict=True):
+            searched[leaves] = True
+            js = np.flatnonzero(~searched[earlier].any(axis=1) & (ids != query))
+            searched[leaves] = False
+            if not len(js):
+                continue
+            scores = members[js] @ data
+            if len(js) > k:
                 # Members that tie with the k-th stay too, for the smaller id to win.
-                lowest = np.sort(scores[i, js])[::-1][:k][-1] - 1e-9
-                js = np.flatnonzero((scores[i] >= lowest) & (ids != query))
-                exact = np.einsum("j,ij->i", data[i], members[js])
-                js, exact = (x[np.lexsort((ids[js], -exact))[:k]] for x in (js, exact))
-                out["query_id"].append(query)
-                out["ids"].append(ids[js])
-                out["scores"].append(exact)
+                js = js[scores >= np.partition(scores, -k)[-k] - 1e-9]
+            exact = np.einsum("j,ij->i", data, members[js])
+            best = np.lexsort((ids[js], -exact))[:k]
+            out["query_id"].append(query)
+            out["ids"].append(ids[js[best]])
+            out["scores"].append(exact[best])
     return pa.table(out, pa.schema([("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))]))
 
 
@@ -128,32 +174,47 @@ def _merged(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(rank, pa.int32()), pa.array(near, pa.int64()), pa.array(score, pa.float64())], names=["query_id", "rank", "vec_id", "score"])
 
 
+def _blocks(stored: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of every leaf in blocks: each block of vectors meets each block of queries."""
+    leaf = ["band", "leaf"]
+    sizes = [df.groupBy(*leaf).agg(F.ceil(F.count("*") / size).cast("int").alias(name)) for df, size, name in ((stored, BLOCK, "parts"), (queries, QUERIES, "query_parts"))]
+    sizes = stage(sizes[0].join(sizes[1], leaf), "leaf-parts")
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("vec_id"), own).cast("int").alias(own[:-1])
+        return df.join(sizes, leaf).select(*leaf, "vec_id", "vector", "leaves", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]))
+
+    return dealt(stored, "parts", "query_parts"), dealt(queries, "query_parts", "parts")
+
+
 def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query row its ``k`` largest inner products.
 
-    ``embeddings`` has (vec_id, embedding); a query is compared with all rows
-    but its own. Ties go to the smaller vec_id. Vectors that are null, zero or
-    not finite, and rows without vec_id, take no part; rows that repeat a
-    vec_id count once. With ``k`` candidates or fewer, all are returned.
+    ``embeddings`` has (vec_id, embedding); ``is_query`` is a condition on
+    vec_id. A query is compared with all rows but its own. Ties go to the
+    smaller vec_id. Vectors that are null, zero or not finite, and rows without
+    vec_id, take no part; rows that repeat a vec_id count once. With ``k``
+    candidates or fewer, all are returned.
     """
-    rows = stage(one_row_per_id(embeddings).where("ok").select("vec_id", "vector"), "candidates")
-    length = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).alias("m"), F.count("*").alias("n")).first()
-    schema = "vec_id long, vector array<double>, leaves array<int>"
-    if not length["n"]:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    rows = one_row_per_id(embeddings).where("ok").select("vec_id", "vector", length.alias("length"))
+    # Lengths in a band differ by a factor of two at most.
+    rows = stage(rows.withColumn("band", F.floor(F.log2("length")).cast("int")), "candidates")
+    bands = rows.groupBy("band").agg(F.count("*").alias("n"), F.max("length").alias("length")).orderBy("band").collect()
+    if not bands:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    forest = Forest(sample_matrix(rows, "vector", SAMPLE), length["m"])
-    # The fewer candidates there are for each neighbour wanted, the larger the share to search.
-    share = min(1.0, PROBED_SHARE + 30 * k / length["n"])
-    stored = rows.mapInArrow(lambda batches: _routed(batches, forest), schema)
-    stored = stage(stored.select("vec_id", "vector", F.explode("leaves").alias("leaf")), "leaves")
-    parts = stored.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    parts = stage(parts, "leaf-parts")
-    stored = stored.join(parts, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
-    queries = rows.where(is_query).mapInArrow(lambda batches: _routed(batches, forest, share), schema)
-    queries = queries.select("vec_id", "vector", F.explode("leaves").alias("leaf")).join(parts, "leaf")
-    queries = queries.select("leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
-    found = stored.groupBy("leaf", "part").cogroup(queries.groupBy("leaf", "part")).applyInArrow(
-        lambda a, b: _search(a, b, k), "query_id long, ids array<long>, scores array<double>"
+    forests = {b["band"]: Forest(sample_matrix(rows.where(F.col("band") == b["band"]), "vector", SAMPLE), b["n"], b["length"], k) for b in bands}
+    schema = "band int, vec_id long, vector array<double>, leaves array<int>"
+    rows = rows.select("band", "vec_id", "vector")
+
+    def by_leaf(df: DataFrame, search: bool) -> DataFrame:
+        found = df.mapInArrow(lambda batches: _routed(batches, forests, search), schema)
+        return stage(found, "routed").withColumn("leaf", F.explode("leaves"))
+
+    stored, queries = _blocks(by_leaf(rows, search=False), by_leaf(rows.where(is_query), search=True))
+    block = ["band", "leaf", "part", "query_part"]
+    found = stored.groupBy(*block).cogroup(queries.groupBy(*block)).applyInArrow(
+        lambda key, a, b: _search(key[1].as_py(), forests[key[0].as_py()], a, b, k), "query_id long, ids array<long>, scores array<double>"
     )
     gathered = found.groupBy("query_id").agg(F.collect_list(F.struct("ids", "scores")).alias("near"))
     return gathered.mapInArrow(lambda batches: _merged(batches, k), "query_id long, rank int, vec_id long, score double")
