@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visitflow.llm import queries
+from visitflow.llm import queries, vector_dedup
 from visitflow.llm.components import connected_components
 from visitflow.llm.language_id import identify_languages
 from visitflow.llm.mixing import mix_sources, poisson_steps
@@ -128,6 +129,13 @@ def test_vector_duplicates_equal_brute_force(embeddings):
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i in range(900, 906))
 
 
+def test_vector_duplicates_in_many_small_blocks(embeddings, monkeypatch):
+    """Blocks of a few rows, so that lists meet in many pairs and some blocks are empty."""
+    whole = {r["vec_id"]: tuple(r) for r in near_duplicate_vectors(embeddings).collect()}
+    monkeypatch.setattr(vector_dedup, "BLOCK", 4)
+    assert {r["vec_id"]: tuple(r) for r in near_duplicate_vectors(embeddings).collect()} == whole
+
+
 def test_nearest_vectors_find_most_true_neighbours(embeddings):
     ids, rows = usable(embeddings, labelled=False)
     found = nearest_vectors(embeddings, F.col("vec_id") % 20 == 0, k=10).collect()
@@ -159,7 +167,7 @@ def test_recall_does_not_depend_on_one_long_vector(spark):
     rest = np.delete(data, 77, axis=0)
     forest = Forest(rest[:16_384], len(rest), 1.0, 20)
     leaves = forest.leaves(rest)
-    compared = [np.isin(leaves, probed).any(axis=1).mean() for probed in forest.probes(data[queries_])]
+    compared = [np.isin(leaves, probed).sum() / len(leaves) for probed in forest.probes(data[queries_])]
     assert np.mean(compared) <= 0.6
 
 
@@ -208,6 +216,17 @@ def test_fillings_use_every_piece_once():
     assert sum(n for _, n in plan) == 5
 
 
+def test_each_filling_wastes_as_little_as_possible():
+    rng = random.Random(1)
+    for _ in range(200):
+        counts = {x: rng.randint(1, 3) for x in rng.sample(range(2, 30), rng.randint(1, 4))}
+        room, parts = rng.randint(30, 60), [[x * n for n in range(c + 1)] for x, c in counts.items()]
+        longest = max(counts)
+        filling = fillings(counts, room)[0][0]
+        least = min(room - sum(used) for used in product(*parts) if sum(used) <= room and used[list(counts).index(longest)])
+        assert room - sum(filling) == least and longest in filling
+
+
 def test_training_order_is_a_permutation_and_reads_back(spark, documents, scratch):
     assert all(sorted(feistel_slots(np.arange(n), n, 9)) == list(range(n)) for n in (1, 2, 5, 64, 1000))
     index = write_training_order(documents, scratch, tokenizer_file(), key=4, length=64, per_shard=100).orderBy("slot").collect()
@@ -285,8 +304,10 @@ def test_classifiers_on_held_out_documents(spark):
     truth = documents.select("doc_id", "lang").join(labels, "doc_id")
     share = lambda df, right: df.join(truth, "doc_id").where("held_out").agg(F.avg(F.expr(right).cast("double"))).first()[0]
     assert share(queries.document_languages(spark, SMALL), "lang_pred = lang") >= 0.95
-    assert share(queries.document_quality(spark, SMALL), "predicted = quality") >= 0.9
-    assert share(queries.document_toxicity(spark, SMALL), "predicted = toxic") >= 0.9
+    for found, label, rare in ((queries.document_quality(spark, SMALL), "quality", 0), (queries.document_toxicity(spark, SMALL), "toxic", 1)):
+        known = found.join(truth, "doc_id").where("held_out").groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("double")).alias("right"))
+        right = {r[label]: r["right"] for r in known.collect()}
+        assert right[rare] >= 0.6 and right[1 - rare] >= 0.9, (label, right)
     assert documents.count() == queries.document_toxicity(spark, SMALL).count()
 
 

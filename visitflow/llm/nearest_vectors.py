@@ -4,8 +4,9 @@ Every tree halves the vectors again and again at the median of a random
 projection, until a leaf holds about ``LEAF`` of them. A query walks all trees
 with one priority queue, best first: the key of a branch is the largest margin
 by which the query lies on the other side of the planes above it. The members
-of the first leaves that leave the queue are compared by exact inner products,
-each member once, however many trees offer it.
+of the first leaves that leave the queue are compared by exact inner products.
+A query is first compared with a sample; what is further away than the k-th
+neighbour there isn't passed on, so a leaf gives out few members or none.
 
 How many leaves a query searches is measured when the forest is built: as many
 as it takes to find ``RECALL`` of the true neighbours in a sample. Vectors in
@@ -25,13 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.llm.common import stage
-from visitflow.llm.vectors import matrix, one_row_per_id, sample_matrix
+from visitflow.llm.vectors import matrix, one_row_per_id
 
-SAMPLE, TREES, LEAF = 16_384, 6, 400
+SAMPLE, TREES, LEAF = 16_384, 6, 1_600
 RECALL, TRIALS = 0.95, 200
 #: Sample vectors that a leaf needs for its planes to mean anything.
 _FITTED = 16
@@ -39,6 +40,12 @@ _FITTED = 16
 BLOCK, QUERIES = 8_192, 2_048
 
 
+def sample_rows(rows: DataFrame, total: int, wanted: int) -> pa.Table:
+    """(vec_id, vector) of up to about ``wanted`` rows, chosen by a hash of their id."""
+    place = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003))
+    return rows.where(place <= min(1.0, wanted / total) * 1_000_003).select("vec_id", "vector").limit(2 * wanted).toArrow()
+
+
 class Forest:
     """Planes of all trees over vectors of similar length.
 
@@ -49,6 +56,7 @@ class Forest:
     def __init__(self, sample: np.ndarray, rows: int, length: float, k: int, trees: int = TREES, seed: int = 11):
         deepest = max(0, int(math.log2(max(len(sample), 1) / _FITTED)))
         self.depth = min(deepest, max(0, math.ceil(math.log2(max(rows, 1) / LEAF))))
+        trees = trees if self.depth else 1
         self.length, self.inner = length, 2**self.depth - 1
         data, rng = self._lifted(sample), np.random.default_rng(seed)
         self.planes = rng.normal(size=(trees, self.inner, data.shape[1]))
@@ -118,8 +126,43 @@ class Forest:
         return found
 
 
+def _nearest(queries: np.ndarray, members: np.ndarray, ids: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, member, exact inner product) of each query's ``k`` best members, as far as they reach its ``least``."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    scores = queries @ members.T
+    if len(ids) > k:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+    i, j = np.nonzero(scores >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+    begins = np.searchsorted(i, np.arange(len(queries) + 1))
+    first = 0
+    while first < len(queries):
+        # As many queries at once as have 100,000 pairs, or one.
+        last = max(first + 1, int(np.searchsorted(begins, begins[first] + 100_000, "right")) - 1)
+        x, y = i[begins[first] : begins[last]], j[begins[first] : begins[last]]
+        exact = np.concatenate([np.einsum("ij,ij->i", queries[x[c : c + 100_000]], members[y[c : c + 100_000]]) for c in range(0, len(x), 100_000)] or [np.empty(0)])
+        order = np.lexsort((ids[y], -exact, x))
+        x, y, exact = x[order], y[order], exact[order]
+        best = np.arange(len(x)) - np.searchsorted(x, x) < k
+        found.append((x[best], y[best], exact[best]))
+        first = last
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
+
+def _started(batches: Iterator[pa.RecordBatch], ids: np.ndarray, sample: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Queries with their ``k`` nearest members of the sample and the score of the last one."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 256):
+            part = batch.slice(begin, 256)
+            i, j, score = _nearest(matrix(part.column("vector")), sample, ids, np.full(part.num_rows, -1e300), k)
+            ends = np.searchsorted(i, np.arange(part.num_rows + 1))
+            near = [[{"vec_id": a, "score": b} for a, b in zip(ids[j[x:y]].tolist(), score[x:y].tolist(), strict=True)] for x, y in zip(ends, ends[1:], strict=False)]
+            least = [n[-1]["score"] if len(n) == k else -1e300 for n in near]
+            columns = [part.column("vec_id"), part.column("vector"), pa.array(least, pa.float64()), pa.array(near, pa.list_(pa.struct({"vec_id": pa.int64(), "score": pa.float64()})))]
+            yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "vector", "least", "near"])
+
+
 def _routed(batches: Iterator[pa.RecordBatch], forests: dict[int, Forest], search: bool) -> Iterator[pa.RecordBatch]:
-    """(band, vec_id, vector, leaves): queries for every band, stored vectors for their own."""
+    """Rows with their band and leaves: queries for every band, stored vectors for their own."""
     for batch in batches:
         for band, forest in forests.items():
             own = batch if search else batch.filter(pa.array(batch.column("band").to_numpy() == band))
@@ -127,51 +170,20 @@ def _routed(batches: Iterator[pa.RecordBatch], forests: dict[int, Forest], searc
                 part = own.slice(begin, 512)
                 data = matrix(part.column("vector"))
                 leaves = forest.probes(data) if search else forest.leaves(data).tolist()
-                columns = [pa.array(np.full(len(data), band, np.int32)), part.column("vec_id"), part.column("vector"), pa.array(leaves, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["band", "vec_id", "vector", "leaves"])
-
+                columns = [pa.array(np.full(len(data), band, np.int32)), *(part.column(c) for c in ("vec_id", "vector", "least")), pa.array(leaves, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["band", "vec_id", "vector", "least", "leaves"])
 
-def _search(leaf: int, forest: Forest, stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The nearest k members of one leaf block for each query that searches it.
 
-    A member that a query meets in an earlier tree too is compared there.
-    """
-    out: dict[str, list] = {"query_id": [], "ids": [], "scores": []}
+def _search(stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The members of one leaf block that may be among a query's ``k`` nearest."""
+    found: list[tuple] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if stored.num_rows and queries.num_rows:
         ids, members = stored.column("vec_id").to_numpy(), matrix(stored.column("vector"))
-        earlier = matrix(stored.column("leaves")).astype(int)[:, : leaf // (forest.inner + 1)]
-        searched = np.zeros(forest.leaf_count, bool)
-        for query, data, leaves in zip(queries.column("vec_id").to_pylist(), matrix(queries.column("vector")), queries.column("leaves").to_pylist(), strict=True):
-            searched[leaves] = True
-            js = np.flatnonzero(~searched[earlier].any(axis=1) & (ids != query))
-            searched[leaves] = False
-            if not len(js):
-                continue
-            scores = members[js] @ data
-            if len(js) > k:
-                # Members that tie with the k-th stay too, for the smaller id to win.
-                js = js[scores >= np.partition(scores, -k)[-k] - 1e-9]
-            exact = np.einsum("j,ij->i", data, members[js])
-            best = np.lexsort((ids[js], -exact))[:k]
-            out["query_id"].append(query)
-            out["ids"].append(ids[js[best]])
-            out["scores"].append(exact[best])
-    return pa.table(out, pa.schema([("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))]))
-
-
-def _merged(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        query, rank, near, score = [], [], [], []
-        for row in batch.to_pylist():
-            ids = np.concatenate([np.array(x["ids"], np.int64) for x in row["near"]])
-            values = np.concatenate([np.array(x["scores"], np.float64) for x in row["near"]])
-            ids, once = np.unique(ids, return_index=True)
-            best = np.lexsort((ids, -values[once]))[:k]
-            query += [row["query_id"]] * len(best)
-            rank += range(1, len(best) + 1)
-            near += ids[best].tolist()
-            score += values[once][best].tolist()
-        yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(rank, pa.int32()), pa.array(near, pa.int64()), pa.array(score, pa.float64())], names=["query_id", "rank", "vec_id", "score"])
+        for begin in range(0, queries.num_rows, 512):
+            part = queries.slice(begin, 512)
+            i, j, score = _nearest(matrix(part.column("vector")), members, ids, part.column("least").to_numpy(), k)
+            found.append((part.column("vec_id").to_numpy()[i], ids[j], score))
+    return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
 
 def _blocks(stored: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -182,7 +194,7 @@ def _blocks(stored: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vec_id"), own).cast("int").alias(own[:-1])
-        return df.join(sizes, leaf).select(*leaf, "vec_id", "vector", "leaves", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]))
+        return df.join(sizes, leaf).select(*leaf, "vec_id", "vector", "least", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]))
 
     return dealt(stored, "parts", "query_parts"), dealt(queries, "query_parts", "parts")
 
@@ -196,25 +208,49 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20) -> Dat
     vec_id, take no part; rows that repeat a vec_id count once. With ``k``
     candidates or fewer, all are returned.
     """
+    # Equal vectors are one: of their ids, only the smallest can be among the nearest, and one more for the query itself.
+    wanted = k + 1
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    rows = one_row_per_id(embeddings).where("ok").select("vec_id", "vector", length.alias("length"))
+    rows = one_row_per_id(embeddings).where("ok").select("vec_id", F.transform("vector", lambda x: x + 0.0).alias("vector"))
+    equal = Window.partitionBy("vector").orderBy("vec_id")
+    copies = stage(
+        rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= wanted).select("copy", "vec_id", F.first("vec_id").over(equal).alias("first"), "vector"),
+        "distinct-vectors",
+    )
+    every, rows = rows, copies.where("copy = 1").select("vec_id", "vector", length.alias("length"))
     # Lengths in a band differ by a factor of two at most.
     rows = stage(rows.withColumn("band", F.floor(F.log2("length")).cast("int")), "candidates")
-    bands = rows.groupBy("band").agg(F.count("*").alias("n"), F.max("length").alias("length")).orderBy("band").collect()
+    bands = rows.groupBy("band").agg(F.count("*").alias("n"), F.max("length").alias("length"), F.max(F.size("vector")).alias("size")).orderBy("band").collect()
     if not bands:
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    forests = {b["band"]: Forest(sample_matrix(rows.where(F.col("band") == b["band"]), "vector", SAMPLE), b["n"], b["length"], k) for b in bands}
-    schema = "band int, vec_id long, vector array<double>, leaves array<int>"
-    rows = rows.select("band", "vec_id", "vector")
+        return every.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    forests, ids, samples = {}, [], []
+    for b in bands:
+        own = sample_rows(rows.where(F.col("band") == b["band"]), b["n"], max(1_024, SAMPLE // len(bands)))
+        ids.append(own.column("vec_id").to_numpy())
+        samples.append(matrix(own.column("vector")) if own.num_rows else np.empty((0, b["size"])))
+        forests[b["band"]] = Forest(samples[-1], b["n"], b["length"], k)
+    ids, sample = np.concatenate(ids), np.concatenate(samples)
+
+    started = every.where(is_query).mapInArrow(
+        lambda batches: _started(batches, ids, sample, wanted), "vec_id long, vector array<double>, least double, near array<struct<vec_id:long,score:double>>"
+    )
+    started = stage(started, "queries")
+    stored = rows.select("band", "vec_id", "vector", F.lit(0.0).alias("least"))
 
     def by_leaf(df: DataFrame, search: bool) -> DataFrame:
-        found = df.mapInArrow(lambda batches: _routed(batches, forests, search), schema)
+        found = df.mapInArrow(lambda batches: _routed(batches, forests, search), "band int, vec_id long, vector array<double>, least double, leaves array<int>")
         return stage(found, "routed").withColumn("leaf", F.explode("leaves"))
 
-    stored, queries = _blocks(by_leaf(rows, search=False), by_leaf(rows.where(is_query), search=True))
+    stored, queries = _blocks(by_leaf(stored, search=False), by_leaf(started.drop("near"), search=True))
     block = ["band", "leaf", "part", "query_part"]
-    found = stored.groupBy(*block).cogroup(queries.groupBy(*block)).applyInArrow(
-        lambda key, a, b: _search(key[1].as_py(), forests[key[0].as_py()], a, b, k), "query_id long, ids array<long>, scores array<double>"
-    )
-    gathered = found.groupBy("query_id").agg(F.collect_list(F.struct("ids", "scores")).alias("near"))
-    return gathered.mapInArrow(lambda batches: _merged(batches, k), "query_id long, rank int, vec_id long, score double")
+    found = stored.groupBy(*block).cogroup(queries.groupBy(*block)).applyInArrow(lambda a, b: _search(a, b, wanted), "query_id long, vec_id long, score double")
+    found = found.unionByName(started.select(F.col("vec_id").alias("query_id"), F.inline("near")))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def best(df: DataFrame, count: int) -> DataFrame:
+        return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+    # Several trees may have found the same vector.
+    once = best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), wanted)
+    each = once.select("query_id", F.col("vec_id").alias("first"), "score").join(copies.select("first", "vec_id"), "first")
+    return best(each.where("query_id <> vec_id"), k).select("query_id", "rank", "vec_id", "score")
