@@ -5,9 +5,11 @@ All texts are made up for the test.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from visitflow.llm.language_id import LanguageModel, identify_languages
+from visitflow.llm import language_id
+from visitflow.llm.language_id import LanguageModel, fit_languages, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string, lang_pred string"
 TAUGHT = [
@@ -37,3 +39,22 @@ def test_a_batch_scores_like_its_texts_alone():
     together = list(zip(*model.scorer()(texts), strict=True))
     assert together == [tuple(x[0] for x in model.scorer()([t])) for t in texts]
     assert [x[0] for x in together] == ["en", "und", "de", "und", "en", "de"]
+
+
+def test_words_with_vowel_signs_are_one_word_and_numerals_none(spark):
+    # Made-up sentences in Hindi and English.
+    rows = [("यह हिन्दी भाषा है", "hi"), ("हिन्दी में लिखा है", "hi"), ("this is a text", "en"), ("a text in english is this", "en")] * 3
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert "हिन्दी" in model.words
+    found = model.scorer()(["हिन्दी", "½ ²", "\u0301 12", "text"])
+    assert found[0] == ["hi", "und", "und", "en"] and found[1][1:3] == [0.0, 0.0]
+
+
+def test_a_known_word_is_counted_in_every_language(spark, monkeypatch):
+    # Made-up words: "both" is the most frequent word of one language and the third of the other.
+    monkeypatch.setattr(language_id, "WORDS", 1)
+    rows = [("both both both both one", "a"), ("two two two two two both both both x x x x", "b")]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.words) == {"both", "two"}
+    counts = np.exp(model.table[model.words["both"]])
+    assert 0.3 < counts[1] < 0.7

@@ -2,18 +2,19 @@
 
 A word that the model knows counts with the logarithm of its frequency in each
 language. For any other word the longest character n-grams that the model
-knows decide, from five characters down to one. The model has at most
-``WORDS`` words and ``GRAMS`` n-grams of each length for a language, counted
-over a sample of about ``SAMPLE_CHARS`` characters a language.
+knows decide, from five characters down to one. The model knows the ``WORDS``
+most frequent words and ``GRAMS`` n-grams of each length of every language, and
+how often each of them occurs in all languages, counted over a sample of about
+``SAMPLE_CHARS`` characters a language.
 """
 
 from __future__ import annotations
 
-import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from visitflow.llm.common import Memo, bounded_sample, score_texts, stage
 
 SAMPLE_ROWS, SAMPLE_CHARS = 4_000, 6_000_000
 WORDS, GRAMS, LONGEST = 20_000, 10_000, 5
-_WORD = re.compile(r"[^\W\d_]+")
+#: A word: letters with their marks, which some scripts write vowels with.
+WORD = r"\p{L}[\p{L}\p{M}]*"
 #: Words that a text's certainty rests on; more say nothing new.
 _CERTAIN = 30
 
@@ -62,7 +64,7 @@ class LanguageModel:
         return [0]
 
     def scorer(self):
-        memo = Memo(self.rows_of)
+        memo, find_words = Memo(self.rows_of), regex.compile(WORD).findall
 
         def score_words(words: list[str]) -> np.ndarray:
             rows = [memo[w] for w in words]
@@ -71,7 +73,7 @@ class LanguageModel:
             return sums / sizes[:, None]
 
         def score(texts: list[str]) -> list[list]:
-            words = [_WORD.findall(t.lower()) for t in texts]
+            words = [find_words(t.lower()) for t in texts]
             sizes = np.array([len(w) for w in words])
             found, certain = ["und"] * len(texts), [0.0] * len(texts)
             some = np.flatnonzero(sizes)
@@ -93,7 +95,7 @@ class LanguageModel:
 def fit_languages(texts: DataFrame) -> LanguageModel:
     """A model of the languages in (text, lang); rows without text or lang teach nothing."""
     sample = bounded_sample(texts.where("text is not null"), "lang", "text", SAMPLE_ROWS, SAMPLE_CHARS)
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1))).alias("item"))
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("item"))
     words = stage(words.groupBy("lang", "item").agg(F.count("*").alias("n")), "words")
     marked = F.concat(F.lit(" "), "item", F.lit(" "))
 
@@ -106,8 +108,10 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
 
     def most(counts: DataFrame, by: list[str], limit: int) -> dict[str, dict[str, int]]:
         order = Window.partitionBy("lang", *by).orderBy(F.desc("n"), "item")
+        sized = counts.withColumn("size", F.length("item"))
+        chosen = sized.where("n > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
         kept: dict[str, dict[str, int]] = {}
-        for r in counts.where("n > 1").withColumn("size", F.length("item")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit).toLocalIterator():
+        for r in counts.join(chosen.select("item").distinct(), "item", "left_semi").orderBy("item", "lang").toLocalIterator():
             kept.setdefault(r["item"], {})[r["lang"]] = r["n"]
         return kept
 

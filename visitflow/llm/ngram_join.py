@@ -37,8 +37,10 @@ from visitflow.llm.shingles import shingle_set
 COMMON = 64
 #: Documents, shingles and columns of a block of crowded documents.
 _BLOCK_ROWS, _BLOCK_SHINGLES, _COLUMNS = 2048, 4_000_000, 2048
-#: Parts that hashes are dealt to, bits that mark common ones, and hashes that a task gathers before it deals them out.
-_PARTS, _MARKS, _GATHERED = 1024, 2**25, 4_000_000
+#: Characters whose shingles go to one part, so that parts stay as large when the table grows; and the most parts.
+_PART_CHARS, _MOST_PARTS = 4_000_000, 2**20
+#: Bits for each part that mark common hashes, the most bits, and hashes that a task gathers before it deals them out.
+_PART_MARKS, _MOST_MARKS, _GATHERED = 2**15, 2**28, 4_000_000
 _ROW = "doc_id long, set_id long, n_shingles long, first binary"
 
 
@@ -57,18 +59,24 @@ def _least(n, m, percent: int):
     return np.maximum(1, overlap + 1 - -(-percent * np.maximum(n, m) // 100))
 
 
-def _dealt(hashes: list[np.ndarray]) -> pa.RecordBatch:
+def _parts(documents: DataFrame) -> int:
+    """How many parts the columns are dealt to: a power of two in proportion to the text."""
+    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    return min(_MOST_PARTS, 2 ** max(4, (chars // _PART_CHARS).bit_length()))
+
+
+def _dealt(hashes: list[np.ndarray], count: int) -> pa.RecordBatch:
     flat = np.sort(np.concatenate(hashes))
     # More repeats than it takes to be common say nothing new.
     needed = np.ones(len(flat), bool)
     needed[COMMON + 1 :] = flat[COMMON + 1 :] != flat[: -COMMON - 1]
     flat = flat[needed]
-    ends = np.cumsum([0, *np.bincount(flat // (2**32 // _PARTS), minlength=_PARTS)])
+    ends = np.cumsum([0, *np.bincount(flat // (2**32 // count), minlength=count)])
     parts = np.flatnonzero(np.diff(ends))
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([flat[ends[i] : ends[i + 1]].tobytes() for i in parts], pa.binary())], names=["part", "hashes"])
 
 
-def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashes(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """The upper halves of all documents' shingles, by part."""
     held, size = [], 0
     for part in slices(batches):
@@ -76,27 +84,29 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append((shingle_set(text or "") >> np.uint64(32)).astype(np.uint32))
             size += len(held[-1])
         if size >= _GATHERED:
-            yield _dealt(held)
+            yield _dealt(held, count)
             held, size = [], 0
     if size:
-        yield _dealt(held)
+        yield _dealt(held, count)
 
 
-def _part_marks(group: pa.Table) -> pa.Table:
+def _part_marks(group: pa.Table, marks_count: int, parts: int) -> pa.Table:
     values, count = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group.column("hashes")]), return_counts=True)
-    marks = np.zeros(_MARKS // _PARTS, bool)
-    marks[values[count > COMMON] // (2**32 // _MARKS) % len(marks)] = True
+    marks = np.zeros(marks_count // parts, bool)
+    marks[values[count > COMMON] // (2**32 // marks_count) % len(marks)] = True
     return pa.table({"part": group.column("part")[:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
 
 
-def _common_marks(documents: DataFrame) -> np.ndarray:
+def _common_marks(documents: DataFrame, parts: int) -> np.ndarray:
     """One bit for each range of hashes: whether it holds one that many documents share.
 
     A rare column in such a range is taken for a common one. That only changes
     the order of columns, which may be any as long as all rows have the same.
     """
-    found = documents.select("text").mapInArrow(_hashes, "part int, hashes binary").groupBy("part").applyInArrow(_part_marks, "part int, marks binary")
-    marks = np.zeros((_PARTS, _MARKS // _PARTS // 8), np.uint8)
+    count = max(8 * parts, min(_MOST_MARKS, max(2**25, _PART_MARKS * parts)))
+    dealt = documents.select("text").mapInArrow(lambda batches: _hashes(batches, parts), "part int, hashes binary")
+    found = dealt.groupBy("part").applyInArrow(lambda group: _part_marks(group, count, parts), "part int, marks binary")
+    marks = np.zeros((parts, count // parts // 8), np.uint8)
     for row in found.collect():
         marks[row["part"]] = np.frombuffer(row["marks"], np.uint8)
     return marks.ravel()
@@ -105,7 +115,7 @@ def _common_marks(documents: DataFrame) -> np.ndarray:
 def _ordered(text: str | None, marks: np.ndarray) -> np.ndarray:
     """The text's shingles by their hashes, marked ones last."""
     shingles = shingle_set(text or "")
-    place = (shingles // np.uint64(2**64 // _MARKS)).astype(np.int64)
+    place = (shingles // np.uint64(2**64 // (8 * len(marks)))).astype(np.int64)
     marked = (marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1
     return np.concatenate([shingles[marked == 0], shingles[marked == 1]])
 
@@ -126,7 +136,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"])
 
 
-def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _columns(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """The first columns of all rows with their owners and the owners' sizes, by part."""
     for batch in batches:
         if not batch.num_rows:
@@ -134,9 +144,9 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, once = np.unique(batch.column("set_id").to_numpy(), return_index=True)
         first = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("first").take(pa.array(once))]
         column, owner = np.concatenate(first), np.repeat(np.arange(len(ids)), [len(x) for x in first])
-        part = (column // np.uint64(2**64 // _PARTS)).astype(np.int64)
+        part = (column // np.uint64(2**64 // count)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        ends = np.cumsum([0, *np.bincount(part, minlength=_PARTS)])
+        ends = np.cumsum([0, *np.bincount(part, minlength=count)])
         column, owner = column[order], owner[order]
         values = column, ids[owner], batch.column("n_shingles").to_numpy()[once][owner].astype(np.int32)
         parts = np.flatnonzero(np.diff(ends))
@@ -263,12 +273,13 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     if percent < 75:
         raise ValueError("the block bounds hold for a similarity of 75 percent or more")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = _common_marks(documents)
+    parts = _parts(documents)
+    marks = _common_marks(documents, parts)
     table = stage(documents.mapInArrow(lambda batches: _rows(batches, marks, percent), _ROW), "shingles")
     known = table.where("set_id is not null and doc_id is not null")
     sets = stage(known.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles")).alias("s")).select("set_id", F.col("s.doc_id"), F.col("s.n_shingles").alias("n")), "distinct-sets")
 
-    columns = known.select("set_id", "n_shingles", "first").mapInArrow(_columns, "part int, columns binary, owners binary, sizes binary")
+    columns = known.select("set_id", "n_shingles", "first").mapInArrow(lambda batches: _columns(batches, parts), "part int, columns binary, owners binary, sizes binary")
     met = columns.groupBy("part").applyInArrow(lambda group: _met(group, percent), "a long, b long, n long, m long, shared long")
     met = met.groupBy("a", "b").agg(F.first("n").alias("n"), F.first("m").alias("m"), F.sum("shared").alias("shared"))
     met = stage(met.mapInArrow(lambda batches: _possible(batches, percent), "a long, b long"), "pairs")

@@ -3,10 +3,11 @@
 Pieces of equal length are interchangeable, so the packing is worked out on
 the number of pieces of each length (``capacity`` numbers at most). Bin
 completion goes from the longest length down: branch and bound looks for the
-filling around the longest piece that wastes least, begins with the best-fit
-filling as incumbent, passes over fillings that another one dominates and
-stops as soon as nothing is wasted. A filling is used as often as its pieces
-last. Each piece then finds its place from its number among the pieces of its
+filling around the longest piece that wastes least. The best-fit filling is the
+first incumbent. A branch ends where the lengths left can't waste less than the
+incumbent, however they are combined, or where another branch with longer
+pieces has come to the same room and lengths, which dominates it. The search
+ends when no branch is left. A filling is used as often as its pieces last. Each piece then finds its place from its number among the pieces of its
 length, which needs no order over the whole table.
 """
 
@@ -25,9 +26,6 @@ from pyspark.sql import functions as F
 from visitflow.llm.common import slices, stage
 from visitflow.llm.tokens import text_encoder
 
-#: Branches that the search for one filling looks at before it takes the best so far.
-BRANCHES = 2_000
-
 
 def _completion(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
     """The filling of ``room`` from the available lengths (ascending) that wastes least."""
@@ -46,25 +44,39 @@ def _completion(lengths: list[int], counts: dict[int, int], room: int) -> list[i
         return found
 
     best = best_fit()
-    waste, looked = room - sum(best), 0
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(room, bisect_right(lengths, room), ())]
-    while stack and waste and looked < BRANCHES:
+    waste = room - sum(best)
+    if not waste:
+        return best
+    end = bisect_right(lengths, room)
+    reachable, seen = _reachable_sums(lengths[:end], counts, room), set()
+    stack: list[tuple[int, int, tuple[int, ...]]] = [(room, end, ())]
+    while stack:
         rest, end, chosen = stack.pop()
-        looked += 1
-        end = min(end, bisect_right(lengths, rest))
-        if not end:
+        if rest < waste:
+            waste, best = rest, list(chosen)
+        fullest = (reachable[end] & ((2 << rest) - 1)).bit_length() - 1
+        if rest - fullest >= waste or (rest, end) in seen:
             continue
-        # Without its longest candidate, this branch comes later; it can still win by less waste.
-        stack.append((rest, end - 1, chosen))
+        seen.add((rest, end))
         x = lengths[end - 1]
-        if chosen.count(x) < counts[x]:
-            left = rest - x
-            if left < waste:
-                waste, best = left, [*chosen, x]
-            stack.append((left, end, (*chosen, x)))
+        # More pieces of the longest length come first.
+        stack += [(rest - n * x, end - 1, chosen + (x,) * n) for n in range(min(counts[x], rest // x) + 1)]
     return best
 
 
+def _reachable_sums(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """For the first 0, 1, 2, ... lengths the sums up to ``room`` that their pieces can make, as bits."""
+    sums, inside = [1], (2 << room) - 1
+    for x in lengths:
+        found, left, n = sums[-1], min(counts[x], room // x), 1
+        while left:
+            n = min(n, left)
+            found |= found << n * x & inside
+            left, n = left - n, 2 * n
+        sums.append(found)
+    return sums
+
+
 def fillings(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """(lengths of one sequence, number of such sequences), using up all counts."""
     counts = {x: n for x, n in counts.items() if n > 0}

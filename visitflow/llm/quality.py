@@ -1,7 +1,8 @@
 """Document quality by the votes of the nearest labelled documents.
 
-A text becomes a vector of weighted terms: hashed character trigrams, and how
-words follow each other (a word that repeats the one before it, for instance).
+A text becomes a vector of weighted terms: hashed character trigrams, and hashed
+pairs of neighbouring words. A pair's term follows from the difference of the
+two words' hashes, so all pairs of equal words share one term, whatever the word.
 A singular value decomposition of the labelled sample gives the latent
 directions. Every document is compared with all labelled vectors by exact
 cosines, in blocks, and the nearest ones vote with their similarity as weight.
@@ -16,23 +17,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from visitflow.llm.common import labelled_sample, score_texts
-from visitflow.llm.shingles import word_hashes
+from visitflow.llm.shingles import mix, word_hashes
 
 SAMPLE, DIMENSIONS, NEIGHBOURS = 2_500, 64, 15
-_TRIGRAMS, _EXTRA = 2_048, 3
+_TRIGRAMS, _PAIRS = 2_048, 64
 
 
 def terms(text: str) -> np.ndarray:
     """Weights of the text's terms, before they are weighted by rarity."""
-    out = np.zeros(_TRIGRAMS + _EXTRA, np.float32)
+    out = np.zeros(_TRIGRAMS + _PAIRS, np.float32)
     data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8).astype(np.uint32)
     if len(data) > 2:
         codes = (data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(21)
         out[:_TRIGRAMS] = np.sqrt(np.bincount(codes, minlength=_TRIGRAMS) / len(codes))
     words = word_hashes(text)
     if len(words) > 1:
-        repeated = (words[1:] == words[:-1]).mean()
-        out[_TRIGRAMS:] = np.sqrt([repeated, 1 - repeated, len(np.unique(words)) / len(words)])
+        pairs = (mix(words[1:] - words[:-1]) % np.uint64(_PAIRS)).astype(np.int64)
+        out[_TRIGRAMS:] = np.sqrt(np.bincount(pairs, minlength=_PAIRS) / len(pairs))
     return out
 
 
@@ -44,7 +45,7 @@ class QualityModel:
         self.share = float(self.labels.mean()) if labels else 0.5
         if not labels:
             return
-        rows = np.empty((len(texts), _TRIGRAMS + _EXTRA), np.float32)
+        rows = np.empty((len(texts), _TRIGRAMS + _PAIRS), np.float32)
         for row, text in zip(rows, texts, strict=True):
             row[:] = terms(text)
         self.rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))).astype(np.float32) + 1

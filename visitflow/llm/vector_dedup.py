@@ -66,14 +66,16 @@ def _encoded(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterato
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, "list", "codes", "error", "far"])
 
 
-def _block_links(group: pa.Table, quantizer: Quantizer, cosine: float) -> pa.Table:
-    """(a, null, n) for the number of vectors that a links to; (a, b, 0) for links that connect the block."""
+def _block_links(group: pa.Table, single: bool, quantizer: Quantizer, cosine: float) -> pa.Table:
+    """Links within a ``single`` block, or between two, of which one may be empty.
+
+    (a, null, n) for the number of vectors that a links to; (a, b, 0) for links that connect the block."""
     ids, side, copies, own, error = (group.column(c).to_numpy() for c in ("vec_id", "side", "copies", "list", "error"))
     data = matrix(group.column("vector"))
     codes = np.frombuffer(b"".join(group.column("codes").to_pylist()), np.uint8).reshape(len(ids), -1)
     within = np.sqrt(2 - 2 * cosine) + _SLACK
     queries = np.flatnonzero(side == 0)
-    stored = queries if not side.any() else np.flatnonzero(side == 1)
+    stored = queries if single else np.flatnonzero(side == 1)
     links, a, b = np.zeros(len(ids), np.int64), [], []
     for one in np.unique(own[stored]):
         there = stored[own[stored] == one]
@@ -86,7 +88,7 @@ def _block_links(group: pa.Table, quantizer: Quantizer, cosine: float) -> pa.Tab
                 near = (np.einsum("ij,ij->i", data[p], data[r]) >= cosine) & (p != r)
                 p, r = p[near], r[near]
                 np.add.at(links, p, copies[r])
-                if side.any():
+                if not single:
                     np.add.at(links, r, copies[p])
                 low, high = local_forest(ids[p], ids[r])
                 a.append(low)
@@ -146,7 +148,9 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataF
         "vec_id", "copies", "vector", "list", "codes", "error", "label",
         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
-    found = stage(tasks.groupBy("label", "low", "high").applyInArrow(lambda group: _block_links(group, quantizer, cosine), "a long, b long, n long"), "vector-links")
+    blocks = tasks.groupBy("label", "low", "high")
+    links = blocks.applyInArrow(lambda key, group: _block_links(group, key[1].equals(key[2]), quantizer, cosine), "a long, b long, n long")
+    found = stage(links, "vector-links")
 
     groups = connected_components(found.where("b is not null").select("a", "b"))
     counts = found.where("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("links"))
