@@ -16,12 +16,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import accounts, approx, baskets, categories, navigation, pageflow, quality, sampling, sessions, stats, trends, visits
+from visitflow.operators import (
+    accounts,
+    approx,
+    baskets,
+    categories,
+    navigation,
+    pageflow,
+    quality,
+    recommendations,
+    sampling,
+    sessions,
+    stats,
+    trends,
+    visits,
+)
 from visitflow.operators import filters as flt
 from visitflow.operators.actions import actions_in_date_range as _in_range
 from visitflow.operators.actions import normalize_actions as _normalize
 from visitflow.operators.tasks import decode_task_params as _decode
-from visitflow.plans import jobs
+from visitflow.plans import erasure, jobs
 from visitflow.plans.storage import reuse, scratch_folder
 from visitflow.plans.task_plan import TaskPlan, plan_task
 from visitflow.sources import read_actions as _read_actions
@@ -306,6 +320,10 @@ def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.products_ordered_together(typed_actions(spark, folder))
 
 
+def recommend_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return recommendations.recommend_products(typed_actions(spark, folder), n)
+
+
 # -- visitors over time -----------------------------------------------------------------
 
 
@@ -416,6 +434,25 @@ def run_all_tasks(spark: SparkSession, folder: str, target: str | None = None) -
     return jobs.run_all_tasks(actions(spark, folder), users(spark, folder), tasks(spark, folder), root)
 
 
+def erase_user_data(
+    spark: SparkSession, folder: str, user_ids=(77, 101), target: str | None = None
+) -> DataFrame:
+    """Load the log and the users, run one task, then remove users from all of it."""
+    root = target or scratch_folder(spark, "erasure")
+    load_action_log(spark, folder, f"{root}/log")
+    load_user_info(spark, folder, f"{root}/users")
+    run_session_task(spark, folder, target=f"{root}/results")
+    stored = erasure.StoredTables(
+        actions=f"{root}/log/user_visit_action",
+        action_quarantine=f"{root}/log/quarantine",
+        users=f"{root}/users/user_info",
+        user_quarantine=f"{root}/users/quarantine",
+        results=f"{root}/results",
+        notes=f"{root}/notes",
+    )
+    return erasure.erase_user_data(spark, list(user_ids), stored)
+
+
 def task_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The requests that a run of all tasks sets aside, each with its error."""
     root = target or scratch_folder(spark, "results")

@@ -50,29 +50,31 @@ def load_action_log(raw: DataFrame, target: str, quarantine_target: str) -> Load
     typed = normalize_actions(good, keep=["day"])
     bad = bad.withColumn("day", F.col("date"))
     days = raw.select(F.col("date").alias("day"))
-    table = _replace_days(typed, days, target)
-    quarantine = _replace_days(bad, days, quarantine_target)
+    table = replace_partitions(typed, days, target, "day").drop("day")
+    quarantine = replace_partitions(bad, days, quarantine_target, "day").drop("day")
     return LoadResult(table, quarantine, quarantine.count())
 
 
-def _replace_days(rows: DataFrame, days: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` by ``day`` in place of all stored rows of ``days``; returns the table.
+def replace_partitions(rows: DataFrame, keys: DataFrame, folder: str, by: str) -> DataFrame:
+    """Write ``rows`` in place of all stored rows of the partitions ``keys``; returns the table.
 
-    Spark replaces the days that receive rows. Days that are stored but have no
-    row any more, which is rare, are emptied one by one.
+    Spark replaces the partitions that receive rows. Those that are stored but
+    have no row any more are emptied one by one, after that. ``rows`` may be
+    read from the same table.
     """
     spark = rows.sparkSession
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
     stored = read_written(spark, folder, schema)
+    stale = []
     if not stored.isEmpty():
         at = F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("folder")
-        emptied = days.distinct().exceptAll(rows.select("day").distinct())
-        same_day = F.col("d.day").eqNullSafe(F.col("s.day"))
-        stale = stored.select("day", at).distinct().alias("s").join(emptied.alias("d"), same_day, "left_semi")
-        for row in stale.collect():
-            rows.drop("day").limit(0).write.mode("overwrite").parquet(row["folder"])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
-    return read_written(spark, folder, schema).drop("day")
+        emptied = keys.distinct().exceptAll(rows.select(by).distinct())
+        same = F.col(f"e.{by}").eqNullSafe(F.col(f"s.{by}"))
+        stale = stored.select(by, at).distinct().alias("s").join(emptied.alias("e"), same, "left_semi").collect()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
+    for row in stale:
+        spark.createDataFrame([], rows.drop(by).schema).write.mode("overwrite").parquet(row["folder"])
+    return read_written(spark, folder, schema)
 
 
 def read_action_table(spark: SparkSession, target: str) -> DataFrame:
