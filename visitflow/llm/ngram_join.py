@@ -37,8 +37,8 @@ from visitflow.llm.shingles import shingle_set
 COMMON = 64
 #: Documents, shingles and columns of a block of crowded documents.
 _BLOCK_ROWS, _BLOCK_SHINGLES, _COLUMNS = 2048, 4_000_000, 2048
-#: Characters whose shingles go to one part, so that parts stay as large when the table grows; and the most parts.
-_PART_CHARS, _MOST_PARTS = 4_000_000, 2**20
+#: Characters whose shingles go to one part, so that parts don't grow with the table; the least and the most parts.
+_PART_CHARS, _LEAST_PARTS, _MOST_PARTS = 4_000_000, 1024, 2**20
 #: Bits for each part that mark common hashes, the most bits, and hashes that a task gathers before it deals them out.
 _PART_MARKS, _MOST_MARKS, _GATHERED = 2**15, 2**28, 4_000_000
 _ROW = "doc_id long, set_id long, n_shingles long, first binary"
@@ -62,7 +62,7 @@ def _least(n, m, percent: int):
 def _parts(documents: DataFrame) -> int:
     """How many parts the columns are dealt to: a power of two in proportion to the text."""
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    return min(_MOST_PARTS, 2 ** max(4, (chars // _PART_CHARS).bit_length()))
+    return min(_MOST_PARTS, max(_LEAST_PARTS, 2 ** (chars // _PART_CHARS).bit_length()))
 
 
 def _dealt(hashes: list[np.ndarray], count: int) -> pa.RecordBatch:
