@@ -296,6 +296,10 @@ def test_mixing_meets_target_shares(spark):
     mixed = mix_sources(spark.createDataFrame(rows, DOCUMENT), {"big": 1, "small": 1})
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert counts["big"] == pytest.approx(10_000, rel=0.05) and counts["small"] == pytest.approx(10_000, rel=0.05)
+    odd = spark.createDataFrame([(i, f"t{i}", "en", None if i % 2 else "", 2) for i in range(400)], DOCUMENT)
+    for wanted, other in (("", None), (None, "")):
+        only = {r["source"] for r in mix_sources(odd, {wanted: 1.0, "unknown": 3.0}).select("source").distinct().collect()}
+        assert only == {wanted} and other not in only
     assert poisson_steps(0.0)[0] == 1 and poisson_steps(2.0)[1] == pytest.approx(3 * math.exp(-2))
 
 

@@ -29,21 +29,22 @@ def poisson_steps(rate: float) -> list[float]:
     return steps
 
 
-def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5, size: float = 1.0, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None = None, power: float = 0.5, size: float = 1.0, seed: int = 0) -> DataFrame:
     """``documents`` with each row repeated or left out so that sources get their target shares.
 
     ``weights`` gives shares by source; sources that it doesn't name get none.
     Without it, a source's share follows its number of documents to the power
     ``power``, which lifts small sources. The mixture has about ``size`` times
     as many rows as ``documents``. A null source is a source of its own, which
-    ``weights`` names "". Other columns, also with clashing names, stay.
+    ``weights`` names None. Identical rows are repeated equally often. Other
+    columns, also with clashing names, stay.
     """
-    key = F.coalesce("source", F.lit(""))
+    key = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), F.col("source").cast("string")))
     counts = documents.groupBy(key.alias("_of")).agg(F.count("*").alias("_n"))
     if weights is None:
         counts = counts.withColumn("_w", F.pow("_n", F.lit(power)))
     else:
-        named = documents.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()] or [("", 0.0)], "_of string, _w double")
+        named = documents.sparkSession.createDataFrame([("" if s is None else f"={s}", float(w)) for s, w in weights.items()] or [("", 0.0)], "_of string, _w double")
         counts = counts.join(named, "_of")
     counts = stage(counts, "source-weights")
     total = counts.agg(F.sum("_w").alias("w"), F.sum("_n").alias("n")).first()
