@@ -128,9 +128,8 @@ def category_order() -> list[Column]:
 def rank_categories(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every category with its distinct rank 1..N in the hottest-first order.
 
-    Within groups the rank is a window per group. Without group keys the
-    input has one row per category of the vocabulary and is ranked by
-    ``global_row_number``, which checks its size before using one task.
+    Within groups the rank is a window per group. Without group keys the whole
+    table is ranked range by range (``global_row_number``).
     """
     if not keys:
         return global_row_number(counts, category_order(), "category_rank")

@@ -18,8 +18,7 @@ HOUR_KEYS = ["start_date", "start_hour"]
 
 
 def _int_div(a: Column, b: Column) -> Column:
-    # Floor of a quotient of non-negative integers far below 2**53: exact in double.
-    return F.floor(a / b).cast("bigint")
+    return F.call_function("div", a, b)
 
 
 def with_start_hour(sessions: DataFrame) -> DataFrame:

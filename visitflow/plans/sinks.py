@@ -3,20 +3,18 @@
 Each table lives under ``<root>/<table>/taskid=<id>``. Writing a task's rows
 replaces that task's folder as a whole and leaves other tasks untouched, so a
 rerun, also after a stop part-way, ends with exactly one copy of the task's
-rows. Several tasks are written in one job per table with dynamic partition
-overwrite; a task whose result is empty gets an empty folder written
-explicitly, because dynamic overwrite only replaces partitions that receive
-rows.
+rows. Several tasks are written in one job per table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitflow.sources.loaders import replace_partitions
+from visitflow.sources.tables import read_written
+
 RESULT_TABLES = [
     "session_aggr_stat",
     "session_random_extract",
@@ -37,36 +35,22 @@ def write_task_table(df: DataFrame, root: str, table: str, task_id: int) -> None
 
 
 def write_tasks_table(
-    df: DataFrame,
-    root: str,
-    table: str,
-    task_ids: Iterable[int],
-    tasks_with_rows: DataFrame | None = None,
+    df: DataFrame, root: str, table: str, tasks: DataFrame, tasks_with_rows: DataFrame | None = None
 ) -> None:
-    """Replace the rows of every listed task in one result table.
+    """Replace the rows of every task in ``tasks`` (taskid) in one result table.
 
-    One write job covers all tasks; tasks without rows are then emptied one
-    by one (at most the number of tasks planned together). Which tasks have
-    rows is taken from ``tasks_with_rows`` (any frame with a ``taskid``
-    column) when computing ``df`` again would be costly, else from ``df``.
+    Which tasks have rows is taken from ``tasks_with_rows`` (any frame with a
+    ``taskid`` column) when computing ``df`` again would be costly.
     """
-    task_ids = sorted(int(t) for t in task_ids)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("taskid")
-        .parquet(f"{root.rstrip('/')}/{table}")
-    )
-    source = tasks_with_rows if tasks_with_rows is not None else df
-    present = {r["taskid"] for r in source.select("taskid").distinct().collect()}
-    empty = df.limit(0).drop("taskid")
-    for task_id in task_ids:
-        if task_id not in present:
-            empty.write.mode("overwrite").parquet(task_folder(root, table, task_id))
+    written = replace_partitions(df, tasks.select("taskid"), f"{root.rstrip('/')}/{table}", "taskid", tasks_with_rows)
+    if written.isEmpty():
+        # A file without rows still tells readers the columns.
+        for row in tasks.select("taskid").limit(1).collect():
+            write_task_table(df.limit(0), root, table, row["taskid"])
 
 
 def read_result_table(
     spark: SparkSession, root: str, table: str, schema: T.StructType
 ) -> DataFrame:
     """Read a result table back with its schema; ``taskid`` comes from the folder."""
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}")
+    return read_written(spark, f"{root.rstrip('/')}/{table}", schema)

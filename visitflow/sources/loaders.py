@@ -55,12 +55,15 @@ def load_action_log(raw: DataFrame, target: str, quarantine_target: str) -> Load
     return LoadResult(table, quarantine, quarantine.count())
 
 
-def replace_partitions(rows: DataFrame, keys: DataFrame, folder: str, by: str) -> DataFrame:
+def replace_partitions(
+    rows: DataFrame, keys: DataFrame, folder: str, by: str, present: DataFrame | None = None
+) -> DataFrame:
     """Write ``rows`` in place of all stored rows of the partitions ``keys``; returns the table.
 
     Spark replaces the partitions that receive rows. Those that are stored but
     have no row any more are emptied one by one, after that. ``rows`` may be
-    read from the same table.
+    read from the same table. ``present`` tells which partitions receive rows,
+    if that is cheaper than to work out ``rows`` for it.
     """
     spark = rows.sparkSession
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
@@ -68,7 +71,7 @@ def replace_partitions(rows: DataFrame, keys: DataFrame, folder: str, by: str) -
     stale = []
     if not stored.isEmpty():
         at = F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("folder")
-        emptied = keys.distinct().exceptAll(rows.select(by).distinct())
+        emptied = keys.distinct().exceptAll((present or rows).select(by).distinct())
         same = F.col(f"e.{by}").eqNullSafe(F.col(f"s.{by}"))
         stale = stored.select(by, at).distinct().alias("s").join(emptied.alias("e"), same, "left_semi").collect()
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
