@@ -2,7 +2,7 @@
 
 Each condition takes its parameter as a Column, so the same rule serves a
 single request (parameters as literals, which Catalyst folds away when unset)
-and many requests at once (parameters as columns of a joined task row).
+and many requests at once (parameters as fields of a list of requests).
 Matching is exact: case, spaces and Unicode form all count.
 """
 
@@ -81,17 +81,14 @@ def filter_categories(sessions: DataFrame, ids: Sequence[int] | None) -> DataFra
     return sessions.where(overlap_condition(F.col("click_category_ids"), _ids(ids)))
 
 
-def task_condition(prefix: str = "") -> Column:
-    """All six filters, reading each parameter from a column of a task row.
+def task_condition(request: Column) -> Column:
+    """All six filters, reading each parameter from a field of a request.
 
-    The task row carries ``start_age``, ``end_age``, ``professionals``,
-    ``cities``, ``sex``, ``keywords`` and ``category_ids`` (optionally with a
-    column-name prefix); unset parameters are NULL.
+    The request is a struct with ``start_age``, ``end_age``, ``professionals``,
+    ``cities``, ``sex``, ``keywords`` and ``category_ids``; unset parameters are
+    NULL.
     """
-
-    def p(name: str) -> Column:
-        return F.col(prefix + name)
-
+    p = request.getField
     return (
         age_condition(F.col("age"), p("start_age"), p("end_age"))
         & value_in_condition(F.col("professional"), p("professionals"))

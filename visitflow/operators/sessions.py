@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SESSION_COLUMNS = [
@@ -81,8 +81,13 @@ def session_day_partials(actions: DataFrame, keys: Sequence[str] = ()) -> DataFr
     )
 
 
-def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Session rows from the day partials of ``session_day_partials``."""
+def merge_session_partials(
+    partials: DataFrame, keys: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """Session rows from the day partials of ``session_day_partials``.
+
+    ``more`` are further aggregates over a session's partials, put last.
+    """
     keys = list(keys)
 
     def union_of(c: str):
@@ -99,8 +104,8 @@ def merge_session_partials(partials: DataFrame, keys: Sequence[str] = ()) -> Dat
                 "visit_length"
             ),
             F.sum("steps").cast("bigint").alias("step_length"),
+            *more,
         )
-        .select(*keys, *SESSION_COLUMNS)
     )
 
 

@@ -4,8 +4,9 @@ The typed action log is first reduced to partial roll-ups per (session,
 delivery day). Each partial goes to every distinct date range that holds its
 day, however many requests share the range, and is merged per (range, session):
 exactly the sessions that the clipped range gives. Requests then pick their
-sessions from their range by their filters, and category counts are joined only
-for sessions that were picked. One request is a task table of one row, so a
+sessions from their range by their filters. A session stays one row with a list
+of the requests that picked it, as long as they see the same days of it, and
+category counts are joined only for sessions that were picked. One request is a task table of one row, so a
 single request and a batch share one code path, and a batch scans the log no
 more often than a single request does.
 
@@ -40,6 +41,7 @@ from visitflow.operators.filters import task_condition
 from visitflow.operators.sampling import hourly_session_counts, sample_quotas, sample_sessions
 from visitflow.operators.sessions import (
     ENRICHED_COLUMNS,
+    SESSION_COLUMNS,
     enrich_sessions,
     merge_session_partials,
     session_day_partials,
@@ -161,36 +163,74 @@ class TaskPlan:
         return self.actions.join(keyed, cond).select("taskid", *ACTION_COLUMNS)
 
     @cached_property
-    def sessions(self) -> DataFrame:
-        """Sessions each task selects: clipped to its range, enriched, filtered."""
-        rolled = merge_session_partials(self._in_spans(session_day_partials(self.actions)), ["_span"])
-        enriched = enrich_sessions(rolled, self.users)
+    def selected(self) -> DataFrame:
+        """Sessions that requests select, each with all its requests in ``taskids``.
+
+        Requests whose ranges hold the same days of a session share one row of
+        it, so that shuffles grow with the sessions and not with the requests.
+        ``_t_start`` and ``_t_end`` bound the days that the row is about.
+        """
+        # Everything up to the user join groups by session, within these parts.
+        partials = self._in_spans(session_day_partials(self.actions).repartition("session_id"))
+        rolled = merge_session_partials(partials, ["_span"], [F.array_sort(F.collect_list("date")).alias("_days")])
+        same = rolled.groupBy(*SESSION_COLUMNS, "_days").agg(F.collect_list("_span").alias("_spans"))
+        enriched = enrich_sessions(same, self.users)
         own = F.filter(
             self.spans,
             lambda s: s["first"].eqNullSafe(F.col("start_date")) & s["last"].eqNullSafe(F.col("end_date")),
         )
-        params = self.tasks.select(
-            "taskid", own[0]["span"].alias("_span"), *[F.col(c).alias(f"_p_{c}") for c in DECODED_COLUMNS]
+        requests = self.tasks.groupBy(own[0]["span"].alias("_span")).agg(
+            F.collect_list(F.struct("taskid", *DECODED_COLUMNS)).alias("_requests")
+        )
+        fitting = F.transform(F.filter("_requests", task_condition), lambda r: r["taskid"])
+        found = (
+            enriched.withColumn("_span", F.explode("_spans"))
+            .join(F.broadcast(requests), "_span")
+            .withColumn("_fitting", fitting)
+            .where(F.size("_fitting") > 0)
+            .groupBy(*ENRICHED_COLUMNS, "_days")
+            .agg(F.flatten(F.collect_list("_fitting")).alias("taskids"), F.min("_span").alias("_span"))
         )
-        filtered = enriched.join(params, "_span").where(task_condition("_p_"))
-        return filtered.select("taskid", *ENRICHED_COLUMNS)
+        span = F.get(self.spans, F.col("_span"))
+        return found.select("taskids", *ENRICHED_COLUMNS, span["first"].alias("_t_start"), span["last"].alias("_t_end"))
+
+    def _of_selected(self, rows: DataFrame) -> DataFrame:
+        """Rows with a session id and a delivery day, with the ``taskids`` that select them."""
+        chosen = self.selected.select("taskids", F.col("session_id").alias("_sid"), "_t_start", "_t_end")
+        in_task = (F.col("session_id") == F.col("_sid")) & _in_task_range(F.col("date"))
+        return rows.join(chosen, in_task).select("taskids", *rows.columns)
 
     @cached_property
-    def session_categories(self) -> DataFrame:
-        """Clicks, orders and payments per (task, selected session, category)."""
+    def sessions(self) -> DataFrame:
+        """Sessions each task selects: clipped to its range, enriched, filtered."""
+        return self.selected.select(F.explode("taskids").alias("taskid"), *ENRICHED_COLUMNS)
+
+    @cached_property
+    def selected_categories(self) -> DataFrame:
+        """Clicks, orders and payments per (selected session, category), with the ``taskids``."""
         per_day = session_category_counts(self.actions, ["date"])
-        selected = self.sessions.select("taskid", F.col("session_id").alias("_sid")).join(self.ranges, "taskid")
-        in_task = (F.col("session_id") == F.col("_sid")) & _in_task_range(F.col("date"))
-        return per_day.join(selected, in_task).groupBy("taskid", "session_id", "category_id").agg(
+        return self._of_selected(per_day).groupBy("taskids", "session_id", "category_id").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
         )
 
+    @cached_property
+    def session_categories(self) -> DataFrame:
+        """Clicks, orders and payments per (task, selected session, category)."""
+        return self.selected_categories.select(
+            F.explode("taskids").alias("taskid"), "session_id", "category_id", *COUNT_COLUMNS
+        )
+
     # -- results ----------------------------------------------------------------
 
     @cached_property
     def session_actions(self) -> DataFrame:
         """Every in-range action of the selected sessions, copies kept."""
-        return self.actions_of(self.sessions)
+        return self.shared_actions.select(F.explode("taskids").alias("taskid"), *ACTION_COLUMNS)
+
+    @cached_property
+    def shared_actions(self) -> DataFrame:
+        """The rows of ``session_actions``, once for all ``taskids`` that see the same days of a session."""
+        return self._of_selected(self.actions)
 
     @cached_property
     def stats(self) -> DataFrame:
