@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import both_days, tasks_df, users_df
 from visitflow.operators.tasks import decode_task_params
+from visitflow.plans import jobs
 from visitflow.plans.task_plan import TaskPlan, usable_task_table
 from visitflow.sources.schemas import ACTION_SCHEMA
 
@@ -24,6 +26,16 @@ def plan_of(spark, params):
     return TaskPlan(spark.createDataFrame(rows, ACTION_SCHEMA), users_df(spark), usable_task_table(decode_task_params(tasks))), tasks
 
 
+@pytest.mark.parametrize("requests", [1, 30])
+def test_stored_rows_do_not_grow_with_the_requests(spark, monkeypatch, requests):
+    stored = []
+    monkeypatch.setattr(jobs, "reuse", lambda df: stored.append(df.count()) or df)
+    plan, _ = plan_of(spark, {i: both_days() for i in range(requests)})
+    jobs.materialize(plan)
+    assert stored[:2] == [1, 3]
+    assert plan.sessions.count() == requests and plan.session_categories.count() == 3 * requests
+
+
 def test_page_rows_are_shuffled_once_for_all_requests(spark):
     plan, _ = plan_of(spark, {i: both_days() for i in range(30)})
     assert plan.shared_actions.count() == 4 and plan.session_actions.count() == 120
