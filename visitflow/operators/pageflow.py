@@ -7,9 +7,9 @@ views of ``a``. A request names its flow in ``targetPageFlow`` (element 0, a
 comma list of page ids); a request without one reports every observed step.
 
 Consecutive rows are found without gathering a whole session into one task:
-rows are ordered within (session, minute) slices, and the step between two
+rows are ordered within (session, hour) slices, and the step between two
 slices is found from each slice's first and last row, so a crawler session
-spanning the whole log is split into one small group per active minute.
+spanning the whole log is split into one small group per active hour.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def page_transitions(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "session_id",
         "page_id",
         "action_time",
-        F.struct(F.to_date("action_time"), F.hour("action_time"), F.minute("action_time")).alias("_slice"),
+        F.date_trunc("hour", "action_time").alias("_slice"),
     )
     order = [F.col("action_time"), F.col("page_id")]
     in_slice = Window.partitionBy(*keys, "session_id", "_slice").orderBy(*order)
@@ -63,8 +63,9 @@ def page_flow_conversion(plan_actions: DataFrame, tasks: DataFrame) -> DataFrame
     """Conversion per step of each page request's flow.
 
     ``plan_actions`` are the in-range actions of the selected sessions, tagged
-    with ``taskid`` (as a task plan produces them); ``tasks`` is the raw task
-    table. Columns: taskid, step (1-based for a named flow, NULL otherwise),
+    with ``taskid``, or with a list ``taskids`` of all requests that see the same
+    actions of the session (as a task plan produces both); ``tasks`` is the raw
+    task table. Columns: taskid, step (1-based for a named flow, NULL otherwise),
     from_page, to_page, from_views, transitions, conversion_rate (rounded half
     up to two decimals, exactly).
     """
@@ -98,13 +99,18 @@ def page_flow_conversion(plan_actions: DataFrame, tasks: DataFrame) -> DataFrame
     )
     open_tasks = flows.where(F.col("flow").isNull() | (F.size("flow") < 2)).select("taskid")
 
-    page_actions = plan_actions.join(flows.select("taskid"), "taskid", "left_semi")
-    transitions = page_transitions(page_actions, ["taskid"]).groupBy(
-        "taskid", "from_page", "to_page"
-    ).agg(F.count("*").alias("transitions"))
-    views = page_actions.where(F.col("page_id").isNotNull()).groupBy(
-        "taskid", F.col("page_id").alias("from_page")
-    ).agg(F.count("*").alias("from_views"))
+    if "taskids" not in plan_actions.columns:
+        plan_actions = plan_actions.withColumn("taskids", F.array("taskid"))
+
+    def per_task(rows: DataFrame, pages: list[str], count: str) -> DataFrame:
+        """Rows counted for each list of requests first, then for each request."""
+        shared = rows.groupBy("taskids", *pages).agg(F.count("*").alias("n"))
+        single = shared.select(F.explode("taskids").alias("taskid"), *pages, "n")
+        return single.join(flows.select("taskid"), "taskid", "left_semi").groupBy("taskid", *pages).agg(F.sum("n").alias(count))
+
+    transitions = per_task(page_transitions(plan_actions, ["taskids"]), ["from_page", "to_page"], "transitions")
+    viewed = plan_actions.where(F.col("page_id").isNotNull()).withColumn("from_page", F.col("page_id"))
+    views = per_task(viewed, ["from_page"], "from_views")
 
     named = steps_named.join(transitions, ["taskid", "from_page", "to_page"], "left")
     observed = transitions.join(open_tasks, "taskid", "left_semi").withColumn(
