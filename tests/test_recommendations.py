@@ -32,3 +32,9 @@ def test_a_user_without_orders_gets_the_most_ordered_products(spark):
     found = sorted(map(tuple, recommend_products(spark.createDataFrame(rows, SCHEMA)).collect()))
     assert found == [(2, 1, 6, 0.0), (2, 2, 5, 0.0)]
     assert recommend_products(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_the_most_ordered_products_join_the_users_after_the_last_shuffle(spark):
+    rows = [("s", 1, None, [5, 6], None), ("s", 2, 5, None, None)]
+    plan = recommend_products(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange") and "LeftAnti" not in plan
