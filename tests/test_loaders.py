@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.fixtures import action_rows, actions_df, users_df
@@ -63,3 +64,22 @@ def test_action_log_days_are_replaced_one_by_one(spark, scratch):
     assert sorted(r["session_id"] for r in spark.read.parquet(f"{scratch}/t").collect()) == ["a", "b"]
     assert load(of("2024-01-05", "c")).quarantined == 0
     assert spark.read.schema(emptied.quarantine.schema).parquet(f"{scratch}/q").count() == 0
+
+
+def test_days_are_written_side_by_side(spark, scratch, monkeypatch):
+    files, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, *args, **options):
+        files.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0"))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    # Made-up rows on more days than files are open at once.
+    first = action_rows()[0]
+    days = [f"2024-{month:02}-{day:02}" for month in (1, 2, 3) for day in range(1, 30)]
+    raw = actions_df(spark, [(day, *first[1:]) for day in days for _ in range(2)]).coalesce(1)
+    table = load_action_log(raw, f"{scratch}/t", f"{scratch}/q").table
+    assert int(files[0]) > 31, "a month's days need no sort"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    counts = {r["date"].isoformat(): r["count"] for r in table.groupBy("date").count().collect()}
+    assert counts == dict.fromkeys(days, 2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.operators.actions import normalize_actions
+from visitflow.session import PARTITIONED_WRITE, settings
 from visitflow.sources.schemas import (
     ACTION_COLUMNS,
     ACTION_SCHEMA,
@@ -74,7 +75,8 @@ def replace_partitions(
         emptied = keys.distinct().exceptAll((present or rows).select(by).distinct())
         same = F.col(f"e.{by}").eqNullSafe(F.col(f"s.{by}"))
         stale = stored.select(by, at).distinct().alias("s").join(emptied.alias("e"), same, "left_semi").collect()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
+    with settings(spark, PARTITIONED_WRITE):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
     for row in stale:
         spark.createDataFrame([], rows.drop(by).schema).write.mode("overwrite").parquet(row["folder"])
     return read_written(spark, folder, schema)
