@@ -35,8 +35,11 @@ class StoredTables:
 
 
 def _erase_partitioned(table: DataFrame, folder: str, by: str, gone: DataFrame, key: str) -> None:
-    """Remove the rows whose ``key`` is in ``gone``, rewriting only the partitions that have some."""
-    hit = table.join(gone, key, "left_semi").select(by).distinct()
+    """Remove the rows whose ``key`` is in ``gone``, rewriting only the partitions that have some.
+
+    The names of those partitions go to every task, so the table's rows stay where they are read.
+    """
+    hit = F.broadcast(table.join(gone, key, "left_semi").select(by).distinct())
     if hit.isEmpty():
         return
     same = F.col(f"t.{by}").eqNullSafe(F.col(f"h.{by}"))
